@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import catalog, sales
+from cartwheel.operators import catalog, customers, sales, timeline
 from cartwheel.sources.tables import Store
 
 
@@ -88,3 +88,71 @@ def category_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.rating_trend_monthly(Store(spark, folder))
+
+
+def cohort_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_repeat_rate(Store(spark, folder))
+
+
+def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention_matrix(Store(spark, folder))
+
+
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_gaps(Store(spark, folder))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_360(Store(spark, folder))
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.inactive_customers(Store(spark, folder))
+
+
+def signup_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.signup_to_first_order(Store(spark, folder))
+
+
+def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.shared_email_customers(Store(spark, folder))
+
+
+def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(Store(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_scores(Store(spark, folder))
+
+
+def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_key_conflicts(Store(spark, folder))
+
+
+def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.clean_customers(Store(spark, folder))
+
+
+def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.verified_reviews(Store(spark, folder))
+
+
+def daily_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.daily_revenue_running_total(Store(spark, folder))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.monthly_revenue_growth(Store(spark, folder))
+
+
+def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.order_status_mix(Store(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.basket_size_distribution(Store(spark, folder))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.revenue_cube(Store(spark, folder))
