@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import catalog, customers, sales, timeline
+from cartwheel.operators import catalog, customers, feed, quality, repair, sales, timeline
 from cartwheel.sources.tables import Store
 
 
@@ -156,3 +156,71 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.revenue_cube(Store(spark, folder))
+
+
+def required_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_null_counts(Store(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(Store(spark, folder))
+
+
+def rating_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rating_out_of_range(Store(spark, folder))
+
+
+def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fk_orphans(Store(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_row_counts(Store(spark, folder))
+
+
+def null_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_key_counts(Store(spark, folder))
+
+
+def total_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.total_drift(Store(spark, folder))
+
+
+def mismatched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.mismatched_orders(Store(spark, folder))
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.integrity_report(Store(spark, folder))
+
+
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_quarantine(Store(spark, folder))
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.clean_orders(Store(spark, folder))
+
+
+def fill_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.fill_order_totals(Store(spark, folder))
+
+
+def late_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_order_updates(Store(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.status_transitions(Store(spark, folder))
+
+
+def fulfilment_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.fulfilment_lead_time(Store(spark, folder))
+
+
+def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.order_status_upsert(Store(spark, folder))
+
+
+def repair_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.repaired_orders(Store(spark, folder))
