@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import catalog, customers, feed, quality, repair, sales, timeline
+from cartwheel.operators import baskets, catalog, customers, feed, quality, repair, sales, timeline
 from cartwheel.sources.tables import Store
 
 
@@ -224,3 +224,23 @@ def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return repair.repaired_orders(Store(spark, folder))
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pairs(Store(spark, folder))
+
+
+def product_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_association_rules(Store(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(Store(spark, folder))
+
+
+def copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.copurchase_components(Store(spark, folder))
+
+
+def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pagerank(Store(spark, folder))
