@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import baskets, catalog, customers, feed, quality, repair, sales, timeline
+from cartwheel.operators import approx, baskets, catalog, customers, feed, quality, repair, sales, timeline
+from cartwheel.plans import analytics_run as analytics_plan
+from cartwheel.plans import export, ingest, publish
+from cartwheel.session import output_root, run_folder
 from cartwheel.sources.tables import Store
 
 
@@ -131,7 +134,7 @@ def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.clean_customers(Store(spark, folder))
+    return publish.clean_customers(Store(spark, folder), output_root(spark, "clean_customers"))
 
 
 def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,11 +198,11 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.order_quarantine(Store(spark, folder))
+    return publish.order_quarantine(Store(spark, folder), output_root(spark, "order_quarantine"))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.clean_orders(Store(spark, folder))
+    return publish.clean_orders(Store(spark, folder), output_root(spark, "clean_orders"))
 
 
 def fill_order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,11 +222,11 @@ def fulfilment_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.order_status_upsert(Store(spark, folder))
+    return publish.order_status_upsert(Store(spark, folder), output_root(spark, "order_status_upsert"))
 
 
 def repair_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return repair.repaired_orders(Store(spark, folder))
+    return publish.repair_order_totals(Store(spark, folder), output_root(spark, "repair_order_totals"))
 
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,3 +247,35 @@ def copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.product_pagerank(Store(spark, folder))
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(Store(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Store(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(Store(spark, folder))
+
+
+def order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.order_sample(Store(spark, folder))
+
+
+def quarantine_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.quarantine_ingest(Store(spark, folder), output_root(spark, "quarantine_ingest"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return export.csv_round_trip(Store(spark, folder), run_folder(spark, "csv_round_trip"))
+
+
+def partitioned_order_store(spark: SparkSession, folder: str) -> DataFrame:
+    return export.partitioned_order_store(Store(spark, folder), output_root(spark, "partitioned_order_store"))
+
+
+def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics_plan.analytics_run(Store(spark, folder), output_root(spark, "analytics_run"))

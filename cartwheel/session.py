@@ -60,3 +60,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{shared_folder(spark).rstrip('/')}/cartwheel/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def output_root(spark: SparkSession, job: str) -> str:
+    """The stable destination root of ``job`` on the shared folder (versions live below it)."""
+    return f"{shared_folder(spark).rstrip('/')}/cartwheel/{job}"
