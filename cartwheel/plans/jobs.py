@@ -15,6 +15,7 @@ from cartwheel.plans import analytics_run as analytics_plan
 from cartwheel.plans import export, ingest, publish
 from cartwheel.session import output_root, run_folder
 from cartwheel.sources.tables import Store
+from cartwheel.streaming import jobs as streams
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +280,29 @@ def partitioned_order_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return analytics_plan.analytics_run(Store(spark, folder), output_root(spark, "analytics_run"))
+
+
+def _feed(folder: str, table: str) -> str:
+    return streams.exact_glob(f"{folder.rstrip('/')}/{table}.parquet")
+
+
+def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_order_dedup(spark, _feed(folder, "shop_orders"), run_folder(spark, "stream_order_dedup"))
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.streaming_daily_revenue(spark, _feed(folder, "shop_orders"), run_folder(spark, "streaming_daily_revenue"))
+
+
+def status_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.status_change_counts_stream(spark, _feed(folder, "order_updates"),
+                                               run_folder(spark, "status_change_counts_stream"))
+
+
+def feed_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.feed_lag_stream(spark, _feed(folder, "order_updates"), run_folder(spark, "feed_lag_stream"))
+
+
+def incremental_order_sync(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.incremental_order_sync(spark, Store(spark, folder).orders, _feed(folder, "order_updates"),
+                                          run_folder(spark, "incremental_order_sync"))
