@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import approx, baskets, catalog, customers, feed, quality, repair, sales, timeline
+from cartwheel.operators import approx, baskets, models, catalog, customers, feed, quality, repair, sales, timeline
 from cartwheel.plans import analytics_run as analytics_plan
 from cartwheel.plans import export, ingest, publish
 from cartwheel.session import output_root, run_folder
@@ -306,3 +306,27 @@ def feed_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_order_sync(spark: SparkSession, folder: str) -> DataFrame:
     return streams.incremental_order_sync(spark, Store(spark, folder).orders, _feed(folder, "order_updates"),
                                           run_folder(spark, "incremental_order_sync"))
+
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_prediction(Store(spark, folder), model_dest=output_root(spark, "rating_prediction"))
+
+
+def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.review_sentiment_model(Store(spark, folder), model_dest=output_root(spark, "review_sentiment_model"))
+
+
+def repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.repeat_buyer_model(Store(spark, folder), model_dest=output_root(spark, "repeat_buyer_model"))
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_clusters(Store(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(Store(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.category_demand_forecast(Store(spark, folder))

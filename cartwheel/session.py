@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(app: str = "cartwheel", cores: int = 8, shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, memory: str = "12g") -> SparkSession:
     """A local session configured like the cluster jobs expect.
 
     AQE is on so that small join sides become broadcasts at run time (by measured
@@ -26,6 +26,7 @@ def local_session(app: str = "cartwheel", cores: int = 8, shuffle_partitions: in
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")
