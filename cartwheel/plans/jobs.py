@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import approx, baskets, models, catalog, customers, feed, quality, repair, sales, timeline
 from cartwheel.plans import analytics_run as analytics_plan
-from cartwheel.plans import export, ingest, publish
+from cartwheel.plans import export, generate, ingest, publish
 from cartwheel.session import output_root, run_folder
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
@@ -330,3 +330,15 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.category_demand_forecast(Store(spark, folder))
+
+
+def generate_store_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate tables as large as the given ones (distinct keys per table) and report their integrity."""
+    given = Store(spark, folder)
+    sizes = {t: given.table(t).select(key).distinct().count()
+             for t, key in (("customers", "customer_id"), ("products", "product_id"),
+                            ("shop_orders", "order_id"), ("reviews", "review_id"))}
+    tables = generate.generate_store_tables(spark, sizes)
+    version = publish.publish(given, output_root(spark, "generate_store_tables"), tables)
+    stored = Store.of(spark, **{t: spark.read.parquet(f"{version}/{t}") for t in tables})
+    return quality.integrity_report(stored)
