@@ -4,9 +4,9 @@ Store data has hot keys: one staple product sits on a tenth of all order lines
 and a shared guest account places a few percent of all orders; a single key may
 hold far more.  A plain shuffle join sends every row of such a key to one task.
 
-``salted_join`` finds the hot keys of the many-row side with one bounded pass
-(``freqItems`` keeps at most ``1 / support`` candidates, so the list that
-reaches the driver has a proven size bound), spreads the rows of those keys
+``salted_join`` finds the hot keys of the many-row side (``hot_keys``: at most
+``1 / support`` candidates from ``freqItems``, verified by an exact count, so
+the list that reaches the driver has a proven size bound), spreads the rows of those keys
 over ``buckets`` salt values, and replicates only the matching one-side rows
 once per salt value.  Cold keys join unchanged with salt 0.  The salt is a hash
 of the row, so a retried task recomputes exactly the same split.
@@ -26,13 +26,21 @@ _SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> list:
-    """Candidate keys holding at least ``support`` of ``df``'s rows.
+    """The keys holding at least ``support`` of ``df``'s non-null ``key`` values.
 
-    A superset of the truly frequent keys, never more than ``1 / support``
-    values; nulls are dropped (they never join).
+    ``freqItems`` proposes at most ``1 / support`` candidates in one pass without
+    a shuffle; a second pass counts exactly those candidates (and all other rows
+    as one group), so only true heavy hitters are returned.
     """
-    row = df.select(key).stat.freqItems([key], support).first()
-    return [v for v in (row[0] if row else []) if v is not None]
+    keys = df.select(F.col(key).alias("k")).filter(F.col("k").isNotNull())
+    row = keys.stat.freqItems(["k"], support).first()
+    candidates = [v for v in (row[0] if row else []) if v is not None]
+    if not candidates:
+        return []
+    counts = (keys.select(F.when(F.col("k").isin(candidates), F.col("k")).alias("c"))
+              .groupBy("c").count().collect())  # at most len(candidates) + 1 rows
+    total = sum(r["count"] for r in counts)
+    return [r["c"] for r in counts if r["c"] is not None and r["count"] >= support * total]
 
 
 def salt_buckets(df: DataFrame) -> int:

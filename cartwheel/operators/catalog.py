@@ -53,7 +53,7 @@ def product_return_rate(store: Store, n: int = 10) -> DataFrame:
 
     Orders of every status count in the denominator; each order once per product.
     """
-    pairs = salted_join(_product_orders(store), all_orders(store, "status"), "order_id")
+    pairs = salted_join(_product_orders(store), all_orders(store, "status"), "order_id", hot=store.hot("order_items", "order_id"))
     per_product = pairs.groupBy("product_id").agg(
         F.count("*").alias("total_orders"),
         F.count_if(F.col("status") == "returned").alias("returned_orders")).filter(F.col("returned_orders") > 0)
@@ -66,7 +66,7 @@ def product_return_rate(store: Store, n: int = 10) -> DataFrame:
 
 def return_rate_by_category(store: Store) -> DataFrame:
     """Per category: orders holding it (any status), how many were returned, and the rate."""
-    order_categories = (salted_join(_product_orders(store), catalog(store, "category"), "product_id")
+    order_categories = (salted_join(_product_orders(store), catalog(store, "category"), "product_id", hot=store.hot("order_items", "product_id"))
                         .select("order_id", "category").distinct())
     g = order_categories.join(all_orders(store, "status"), "order_id").groupBy("category").agg(
         F.count("*").alias("orders"), F.count_if(F.col("status") == "returned").alias("returned_orders"))
@@ -78,8 +78,8 @@ def _completed_lines(store: Store, *cols: str, amount: bool = True, before: dt.d
     orders = completed_orders(store, *order_cols, before=before)
     lines = order_lines(store, "order_id", *cols, amount=amount)
     if order_cols:
-        return salted_join(lines, orders, "order_id")
-    return salted_join(lines, orders, "order_id", "left_semi")
+        return salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id"))
+    return salted_join(lines, orders, "order_id", "left_semi", hot=store.hot("order_items", "order_id"))
 
 
 def product_sales_summary(store: Store) -> DataFrame:
@@ -126,7 +126,7 @@ def price_drift_lines(store: Store) -> DataFrame:
     """Lines charged at a price other than the product's current list price, with the discount."""
     lines = order_lines(store, "product_id", "unit_price").filter(F.col("unit_price").isNotNull())
     prices = catalog(store, "price").filter(F.col("price").isNotNull())
-    j = salted_join(lines, prices, "product_id").filter(F.col("unit_price") != F.col("price"))
+    j = salted_join(lines, prices, "product_id", hot=store.hot("order_items", "product_id")).filter(F.col("unit_price") != F.col("price"))
     return j.select("order_item_id", "product_id", "unit_price", F.col("price").alias("list_price"),
                     pct(cents("price") - cents("unit_price"), cents("price"), 20).alias("discount_pct"))
 

@@ -227,7 +227,7 @@ def verified_reviews(store: Store) -> DataFrame:
               .select("order_id", "customer_id", "order_date").dropDuplicates(["order_id"]))
     lines = order_lines(store, "order_id", "product_id").filter(F.col("product_id").isNotNull())
     from cartwheel.functions.joins import salted_join
-    bought = (salted_join(lines, orders, "order_id")
+    bought = (salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id"))
               .groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_bought")))
     reviews = unique(store.reviews.select("review_id", "product_id", "customer_id", "created_at"), "review_id")
     j = reviews.join(bought, ["customer_id", "product_id"], "left")

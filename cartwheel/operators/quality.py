@@ -145,7 +145,7 @@ def order_quarantine(store: Store, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each distinct order row analyses cannot trust, with the first rule it breaks."""
     orders = all_orders(store, "customer_id", "order_date", "status", "total_amount")
     known = store.customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    j = salted_join(orders, known, "customer_id", "left")
+    j = salted_join(orders, known, "customer_id", "left", hot=store.hot("shop_orders", "customer_id"))
     reason = (F.when(F.col("customer_id").isNull(), "null_customer")
               .when(F.col("_known").isNull(), "unknown_customer")
               .when(F.col("order_date").isNull() | (F.col("order_date") > ntz(midnight(as_of))), "bad_date")

@@ -48,7 +48,7 @@ def monthly_category_revenue(store: Store, as_of: str = DEFAULT_AS_OF, months: i
     orders = completed_orders(store, "order_date", since=months_back(as_of, months)) \
         .select("order_id", month_text("order_date").alias("month"))
     lines = order_lines(store, "order_id", "product_id", amount=True)
-    per_product = (salted_join(lines, orders, "order_id")
+    per_product = (salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id"))
                    .groupBy("month", "product_id").agg(F.sum("amount").alias("revenue")))
     return (per_product.join(catalog(store, "category"), "product_id")
             .groupBy("month", "category").agg(money(F.sum("revenue")).alias("revenue"))
@@ -91,7 +91,7 @@ def category_yoy_growth(store: Store, as_of: str = DEFAULT_AS_OF, n: int = 10) -
                               before=dt.datetime(year + 1, 1, 1)) \
         .select("order_id", F.year("order_date").alias("yr"))
     lines = order_lines(store, "order_id", "product_id", amount=True)
-    per_product = (salted_join(lines, orders, "order_id")
+    per_product = (salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id"))
                    .groupBy("yr", "product_id").agg(F.sum("amount").alias("revenue")))
     per_category = per_product.join(catalog(store, "category"), "product_id").groupBy("category").agg(
         F.sum(F.when(F.col("yr") == year, F.col("revenue"))).alias("cur"),
@@ -113,9 +113,9 @@ def top_order_details(store: Store, n: int = 10) -> DataFrame:
     names (a comma-separated list in line order, repeats kept).
     """
     orders = completed_orders(store, "customer_id", "order_date", "status", "total_amount", need=("customer_id",))
-    orders = salted_join(orders, customer_ids(store), "customer_id", "left_semi")
+    orders = salted_join(orders, customer_ids(store), "customer_id", "left_semi", hot=store.hot("shop_orders", "customer_id"))
     known = salted_join(order_lines(store, "order_id", "product_id"),
-                        catalog(store), "product_id", "left_semi")
+                        catalog(store), "product_id", "left_semi", hot=store.hot("order_items", "product_id"))
     with_lines = orders.join(known.select("order_id").distinct(), "order_id", "left_semi")
     top = with_lines.orderBy(F.col("total_amount").desc_nulls_last(), "order_id").limit(n)
     top_lines = known.join(F.broadcast(top.select("order_id")), "order_id")

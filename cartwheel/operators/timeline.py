@@ -63,7 +63,7 @@ def revenue_cube(store: Store) -> DataFrame:
     orders = completed_orders(store, "order_date", "shipping_country") \
         .select("order_id", "shipping_country", month_text("order_date").alias("month"))
     lines = order_lines(store, "order_id", "product_id", amount=True)
-    pre = (salted_join(lines, orders, "order_id").groupBy("product_id", "shipping_country", "month")
+    pre = (salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id")).groupBy("product_id", "shipping_country", "month")
            .agg(F.sum("amount").alias("revenue")))
     j = pre.join(catalog(store, "category"), "product_id")
     cube = j.cube("category", "shipping_country", "month").agg(

@@ -135,7 +135,7 @@ def quarantine_ingest(store: Store, dest: str) -> DataFrame:
             if child != t:
                 continue
             parents = accepted[parent].select(F.col(parent_col).alias(col)).distinct().withColumn(f"_ok_{col}", F.lit(True))
-            d = salted_join(d, parents, col, "left")
+            d = salted_join(d, parents, col, "left", hot=store.hot(t, col))
             d = d.withColumn("reason", F.when(F.col("reason").isNull() & F.col(f"_ok_{col}").isNull(),
                                               F.lit("orphan")).otherwise(F.col("reason"))).drop(f"_ok_{col}")
         d = d.persist(StorageLevel.MEMORY_AND_DISK)

@@ -29,6 +29,7 @@ class Store:
     spark: SparkSession
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    hot_cache: dict[tuple[str, str], list] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
@@ -65,13 +66,26 @@ class Store:
     def updates(self) -> DataFrame:
         return self.table("order_updates")
 
+    def hot(self, table: str, column: str) -> list:
+        """Heavy-hitter values of ``table.column`` (see ``functions.joins.hot_keys``), computed once per store."""
+        from cartwheel.functions.joins import hot_keys
+        if (table, column) not in self.hot_cache:
+            self.hot_cache[(table, column)] = hot_keys(self.table(table), column)
+        return self.hot_cache[(table, column)]
+
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[name])
 
 
 def unique(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    """One row per key, for tables whose rows sharing a key are copies.
+
+    Because such rows are identical, a distinct over the projected columns is
+    the same as keeping one row per key, and it runs as a hash aggregate with
+    map-side partial aggregation (a keyed ``first`` over text columns would
+    fall back to a sort-based aggregate).
+    """
+    return df.distinct()
 
 
 def unique_rows(df: DataFrame) -> DataFrame:
