@@ -26,21 +26,36 @@ _SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> list:
-    """The keys holding at least ``support`` of ``df``'s non-null ``key`` values.
+    """The values of ``key`` held by at least ``support`` of ``df``'s rows with a non-null ``key``."""
+    return hot_values(df, [key], support)[key]
 
-    ``freqItems`` proposes at most ``1 / support`` candidates in one pass without
-    a shuffle; a second pass counts exactly those candidates (and all other rows
-    as one group), so only true heavy hitters are returned.
+
+def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) -> dict[str, list]:
+    """Heavy hitters of several columns with two passes over ``df``.
+
+    ``freqItems`` proposes at most ``1 / support`` candidates per column in one
+    pass without a shuffle; a second pass counts exactly those candidates (all
+    other values of a column form one group), so only true heavy hitters are
+    returned, never more than ``1 / support`` per column.
     """
-    keys = df.select(F.col(key).alias("k")).filter(F.col("k").isNotNull())
-    row = keys.stat.freqItems(["k"], support).first()
-    candidates = [v for v in (row[0] if row else []) if v is not None]
-    if not candidates:
-        return []
-    counts = (keys.select(F.when(F.col("k").isin(candidates), F.col("k")).alias("c"))
-              .groupBy("c").count().collect())  # at most len(candidates) + 1 rows
-    total = sum(r["count"] for r in counts)
-    return [r["c"] for r in counts if r["c"] is not None and r["count"] >= support * total]
+    row = df.select(*keys).stat.freqItems(keys, support).first()
+    candidates = {k: [v for v in (row[f"{k}_freqItems"] if row else []) if v is not None] for k in keys}
+    if not any(candidates.values()):
+        return {k: [] for k in keys}
+    hits = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("col"), F.col(k).isNull().alias("null"),
+                 (F.when(F.col(k).isin(candidates[k]), F.col(k).cast("string")) if candidates[k]
+                  else F.lit(None).cast("string")).alias("value"))
+        for k in keys]))
+    counts = (df.select(hits.alias("h")).filter(~F.col("h.null"))
+              .groupBy("h.col", "h.value").count().collect())  # at most sum of candidates + one row per column
+    out = {}
+    for k in keys:
+        rows = [r for r in counts if r["col"] == k]
+        total = sum(r["count"] for r in rows)
+        hot_text = {r["value"] for r in rows if r["value"] is not None and r["count"] >= support * total}
+        out[k] = [v for v in candidates[k] if str(v) in hot_text]
+    return out
 
 
 def salt_buckets(df: DataFrame) -> int:

@@ -41,14 +41,17 @@ def local_session(app: str = "cartwheel", cores: int = 8, shuffle_partitions: in
 
 
 def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster's shared checkpoint folder, read from the session."""
-    folder = None
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
+    """The cluster's shared checkpoint folder, read from the session.
+
+    The configured ``spark.checkpoint.dir`` is preferred (it is stable across
+    sessions); otherwise the context's checkpoint folder set at run time.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder and required:
         raise ValueError("spark.checkpoint.dir is not set; jobs that write or checkpoint need a shared folder")
     return folder

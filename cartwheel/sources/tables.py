@@ -22,6 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.schema import ALL_TABLES, PRIMARY_KEYS, SCHEMAS
 
 
+# Join columns of each table that can carry a hot key.
+SKEW_COLUMNS = {
+    "order_items": ("order_id", "product_id"),
+    "shop_orders": ("customer_id",),
+    "reviews": ("product_id", "customer_id"),
+    "order_updates": ("order_id",),
+}
+
+
 @dataclass
 class Store:
     """The store tables, either read from a folder or given as DataFrames."""
@@ -67,10 +76,16 @@ class Store:
         return self.table("order_updates")
 
     def hot(self, table: str, column: str) -> list:
-        """Heavy-hitter values of ``table.column`` (see ``functions.joins.hot_keys``), computed once per store."""
-        from cartwheel.functions.joins import hot_keys
+        """Heavy-hitter values of ``table.column`` (see ``functions.joins.hot_values``).
+
+        All join columns of a table are scanned together, once per store.
+        """
+        from cartwheel.functions.joins import hot_values
         if (table, column) not in self.hot_cache:
-            self.hot_cache[(table, column)] = hot_keys(self.table(table), column)
+            columns = SKEW_COLUMNS.get(table, ())
+            columns = list(columns) if column in columns else [column]
+            for c, values in hot_values(self.table(table), columns).items():
+                self.hot_cache[(table, c)] = values
         return self.hot_cache[(table, column)]
 
     def empty(self, name: str) -> DataFrame:
