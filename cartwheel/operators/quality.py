@@ -168,3 +168,35 @@ def clean_orders(store: Store) -> DataFrame:
     usable = (F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
               & (F.col("status") != "unknown"))
     return tidy.withColumn("usable", usable)
+
+
+def cost_above_price(store: Store) -> DataFrame:
+    """Catalog products whose unit cost exceeds their list price (a loss on every sale)."""
+    p = unique(store.products.select("product_id", "sku", "name", "category", "price", "cost"), "product_id")
+    return p.filter(F.col("cost") > F.col("price")).withColumn(
+        "unit_margin", (F.col("price") - F.col("cost")).cast("decimal(11,2)"))
+
+
+def invalid_quantity_lines(store: Store) -> DataFrame:
+    """Distinct order lines whose quantity is missing, zero or negative."""
+    lines = store.items.filter(F.col("quantity").isNull() | (F.col("quantity") <= 0))
+    return unique(lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price"), "order_item_id")
+
+
+def _folded(c: str) -> F.Column:
+    return F.lower(_tidy(c))
+
+
+def shipping_country_mismatch(store: Store) -> DataFrame:
+    """Orders of known customers shipped to a country none of the customer's rows names.
+
+    Countries compare trimmed and case-insensitively, so spelling variants of
+    the same country do not count; orders without a shipping country are skipped.
+    """
+    countries = (store.customers.filter(F.col("country").isNotNull())
+                 .groupBy("customer_id").agg(F.array_sort(F.collect_set(_folded("country"))).alias("customer_countries")))
+    orders = all_orders(store, "customer_id", "shipping_country").filter(
+        F.col("customer_id").isNotNull() & F.col("shipping_country").isNotNull())
+    j = salted_join(orders, countries, "customer_id", hot=store.hot("shop_orders", "customer_id"))
+    return j.filter(~F.array_contains("customer_countries", _folded("shipping_country"))).select(
+        "order_id", "customer_id", "shipping_country", "customer_countries")

@@ -342,3 +342,15 @@ def generate_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     version = publish.publish(given, output_root(spark, "generate_store_tables"), tables)
     stored = Store.of(spark, **{t: spark.read.parquet(f"{version}/{t}") for t in tables})
     return quality.integrity_report(stored)
+
+
+def cost_above_price(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cost_above_price(Store(spark, folder))
+
+
+def invalid_quantity_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_quantity_lines(Store(spark, folder))
+
+
+def shipping_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.shipping_country_mismatch(Store(spark, folder))
