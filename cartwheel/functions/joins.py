@@ -8,7 +8,8 @@ hold far more.  A plain shuffle join sends every row of such a key to one task.
 ``1 / support`` candidates from ``freqItems``, verified by an exact count, so
 the list that reaches the driver has a proven size bound), spreads the rows of those keys
 over ``buckets`` salt values, and replicates only the matching one-side rows
-once per salt value.  Cold keys join unchanged with salt 0.  The salt is a hash
+once per salt value; each hot key gets salt buckets in proportion to its
+share of the rows.  Cold keys join unchanged with salt 0.  The salt is a hash
 of the row, so a retried task recomputes exactly the same split.
 
 Small one-sides are still turned into broadcast joins by adaptive execution,
@@ -18,6 +19,8 @@ beyond that size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,23 +28,24 @@ HOT_SUPPORT = 0.001  # a key on at least 0.1% of rows is treated as hot
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> list:
-    """The values of ``key`` held by at least ``support`` of ``df``'s rows with a non-null ``key``."""
+def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> dict:
+    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares."""
     return hot_values(df, [key], support)[key]
 
 
-def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) -> dict[str, list]:
-    """Heavy hitters of several columns with two passes over ``df``.
+def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) -> dict[str, dict]:
+    """Heavy hitters of several columns with two passes over ``df``: ``{column: {value: share}}``.
 
     ``freqItems`` proposes at most ``1 / support`` candidates per column in one
     pass without a shuffle; a second pass counts exactly those candidates (all
     other values of a column form one group), so only true heavy hitters are
-    returned, never more than ``1 / support`` per column.
+    returned, never more than ``1 / support`` per column, each with its exact
+    share of the column's non-null rows.
     """
     row = df.select(*keys).stat.freqItems(keys, support).first()
     candidates = {k: [v for v in (row[f"{k}_freqItems"] if row else []) if v is not None] for k in keys}
     if not any(candidates.values()):
-        return {k: [] for k in keys}
+        return {k: {} for k in keys}
     hits = F.explode(F.array(*[
         F.struct(F.lit(k).alias("col"), F.col(k).isNull().alias("null"),
                  (F.when(F.col(k).isin(candidates[k]), F.col(k).cast("string")) if candidates[k]
@@ -53,8 +57,8 @@ def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) ->
     for k in keys:
         rows = [r for r in counts if r["col"] == k]
         total = sum(r["count"] for r in rows)
-        hot_text = {r["value"] for r in rows if r["value"] is not None and r["count"] >= support * total}
-        out[k] = [v for v in candidates[k] if str(v) in hot_text]
+        share = {r["value"]: r["count"] / total for r in rows if r["value"] is not None and r["count"] >= support * total}
+        out[k] = {v: share[str(v)] for v in candidates[k] if str(v) in share}
     return out
 
 
@@ -62,22 +66,36 @@ def salt_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def salted_join(many: DataFrame, one: DataFrame, on: str, how: str = "inner", *, hot: list | None = None,
+def buckets_for(hot: dict | list, partitions: int) -> dict:
+    """Salt buckets per hot value: its share of the partitions, at least 2.
+
+    A value holding a share ``s`` of the rows is spread over about ``s x
+    partitions`` buckets, so each bucket is about one ordinary partition; the
+    replicated one-side rows total at most ``partitions`` plus two per hot value.
+    """
+    if isinstance(hot, dict):
+        return {v: max(2, min(partitions, math.ceil(s * partitions))) for v, s in hot.items()}
+    return {v: max(2, partitions) for v in hot}
+
+
+def salted_join(many: DataFrame, one: DataFrame, on: str, how: str = "inner", *, hot: dict | list | None = None,
                 buckets: int | None = None, salt_by: list[str] | None = None) -> DataFrame:
     """Equi-join ``many`` to ``one`` on column ``on`` with hot keys spread out.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``many`` is
-    the left side).  ``hot`` may be given when the caller knows the hot keys.
+    the left side).  ``hot`` maps hot values to their share of ``many``'s rows
+    (or lists them); it is computed from ``many`` when not given.
     """
     if hot is None:
         hot = hot_keys(many, on)
     if not hot:
         return many.join(one, on, how)
-    buckets = buckets or salt_buckets(many)
-    hot_col: Column = F.col(on).isin(hot)
+    per_value = buckets_for(hot, buckets or salt_buckets(many))
+    values = list(per_value)
+    size = F.element_at(F.create_map(*[x for v in values for x in (F.lit(v), F.lit(per_value[v]))]), F.col(on))
+    hot_col: Column = F.col(on).isin(values)
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or many.columns)])
-    many_s = many.withColumn(_SALT, F.when(hot_col, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    many_s = many.withColumn(_SALT, F.when(hot_col, F.pmod(row_hash, size)).otherwise(F.lit(0)).cast("int"))
     one_s = one.withColumn(
-        _SALT, F.explode(F.when(hot_col, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    )
+        _SALT, F.explode(F.when(hot_col, F.sequence(F.lit(0), size.cast("int") - 1)).otherwise(F.array(F.lit(0)))))
     return many_s.join(one_s, [on, _SALT], how).drop(_SALT)

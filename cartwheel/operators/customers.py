@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import half_up_div, midnight, money, month_text, ntz, pct
+from cartwheel.functions.joins import salted_join
 from cartwheel.functions.windows import global_positions, with_previous
 from cartwheel.operators.common import all_orders, completed_orders, customer_ids, order_lines
 from cartwheel.schema import DEFAULT_AS_OF
@@ -187,7 +188,7 @@ def customer_key_conflicts(store: Store) -> DataFrame:
     cols = ["country", "email", "is_premium", "name", "signup_date"]  # ascending name order
     rows = store.customers.distinct()
     conflicted = rows.groupBy("customer_id").count().filter(F.col("count") >= 2).select("customer_id")
-    d = rows.join(conflicted, "customer_id")
+    d = salted_join(rows, conflicted, "customer_id", "left_semi", hot=store.hot("customers", "customer_id"))
     g = d.groupBy("customer_id").agg(F.count("*").alias("distinct_rows"),
                                      *[F.countDistinct(F.struct(c)).alias(f"n_{c}") for c in cols])
     differing = F.filter(F.array(*[F.when(F.col(f"n_{c}") > 1, F.lit(c)) for c in cols]), lambda x: x.isNotNull())
@@ -204,7 +205,7 @@ def clean_customers(store: Store) -> DataFrame:
     """
     rows = store.customers.distinct()
     single = rows.groupBy("customer_id").count().filter(F.col("count") == 1).select("customer_id")
-    kept = rows.join(single, "customer_id")
+    kept = salted_join(rows, single, "customer_id", "left_semi", hot=store.hot("customers", "customer_id"))
     return kept.select(
         "customer_id",
         F.regexp_replace(_tidy("name"), r"\s+", " ").alias("name"),
@@ -226,7 +227,6 @@ def verified_reviews(store: Store) -> DataFrame:
                                   & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .select("order_id", "customer_id", "order_date").dropDuplicates(["order_id"]))
     lines = order_lines(store, "order_id", "product_id").filter(F.col("product_id").isNotNull())
-    from cartwheel.functions.joins import salted_join
     bought = (salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id"))
               .groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_bought")))
     reviews = unique(store.reviews.select("review_id", "product_id", "customer_id", "created_at"), "review_id")

@@ -125,7 +125,7 @@ def quarantine_ingest(store: Store, dest: str) -> DataFrame:
         cols = [f.name for f in SCHEMAS[t].fields]
         rows = store.table(t).distinct()
         per_key = rows.groupBy(key).agg(F.count("*").alias("rows"))
-        d = rows.join(per_key, key)
+        d = salted_join(rows, per_key, key, hot=store.hot(t, key))
         reason = F.when(F.col("rows") > 1, F.lit("conflicting_key")) \
             .when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]), F.lit("null_field"))
         if t == "reviews":

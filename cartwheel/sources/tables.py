@@ -38,7 +38,7 @@ class Store:
     spark: SparkSession
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
-    hot_cache: dict[tuple[str, str], list] = field(default_factory=dict)
+    hot_cache: dict[tuple[str, str], dict] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
@@ -75,8 +75,8 @@ class Store:
     def updates(self) -> DataFrame:
         return self.table("order_updates")
 
-    def hot(self, table: str, column: str) -> list:
-        """Heavy-hitter values of ``table.column`` (see ``functions.joins.hot_values``).
+    def hot(self, table: str, column: str) -> dict:
+        """Heavy-hitter values of ``table.column`` with their shares (see ``functions.joins.hot_values``).
 
         All join columns of a table are scanned together, once per store.
         """
