@@ -108,3 +108,36 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     elif not isinstance(value, dt.datetime):
         value = midnight(value)
     return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")
+
+
+def sql_literal(value) -> str:
+    """A Python value as a Spark SQL literal (ints, floats, decimals, strings, booleans)."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, (float,)):
+        return repr(value) + "D"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_list(column: str, values) -> Column:
+    """``column IN (values)`` built in one expression (a long value list stays one JVM call)."""
+    values = [v for v in values if v is not None]
+    if not values:
+        return F.lit(False)
+    return F.expr(f"{_ident(column)} IN ({', '.join(sql_literal(v) for v in values)})")
+
+
+def lookup(column: str, mapping: dict) -> Column:
+    """The value ``mapping[column]`` (null when absent), as one map-literal expression."""
+    if not mapping:
+        return F.lit(None)
+    pairs = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items())
+    return F.expr(f"element_at(map({pairs}), {_ident(column)})")

@@ -24,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.expressions import in_list, lookup
+
 HOT_SUPPORT = 0.001  # a key on at least 0.1% of rows is treated as hot
 _SALT = "_salt"
 
@@ -48,8 +50,7 @@ def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) ->
         return {k: {} for k in keys}
     hits = F.explode(F.array(*[
         F.struct(F.lit(k).alias("col"), F.col(k).isNull().alias("null"),
-                 (F.when(F.col(k).isin(candidates[k]), F.col(k).cast("string")) if candidates[k]
-                  else F.lit(None).cast("string")).alias("value"))
+                 F.when(in_list(k, candidates[k]), F.col(k).cast("string")).alias("value"))
         for k in keys]))
     counts = (df.select(hits.alias("h")).filter(~F.col("h.null"))
               .groupBy("h.col", "h.value").count().collect())  # at most sum of candidates + one row per column
@@ -91,9 +92,8 @@ def salted_join(many: DataFrame, one: DataFrame, on: str, how: str = "inner", *,
     if not hot:
         return many.join(one, on, how)
     per_value = buckets_for(hot, buckets or salt_buckets(many))
-    values = list(per_value)
-    size = F.element_at(F.create_map(*[x for v in values for x in (F.lit(v), F.lit(per_value[v]))]), F.col(on))
-    hot_col: Column = F.col(on).isin(values)
+    size = lookup(on, per_value)
+    hot_col: Column = in_list(on, list(per_value))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or many.columns)])
     many_s = many.withColumn(_SALT, F.when(hot_col, F.pmod(row_hash, size)).otherwise(F.lit(0)).cast("int"))
     one_s = one.withColumn(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import is_completed, line_amount, ntz
+from cartwheel.functions.expressions import in_list, is_completed, line_amount, ntz
 from cartwheel.sources.tables import Store, unique
 
 
@@ -51,10 +51,14 @@ def customer_ids(store: Store) -> DataFrame:
     return store.customers.select("customer_id").distinct()
 
 
-def customer_profile(store: Store, *cols: str) -> DataFrame:
-    """One row per customer id; descriptive columns come from one of its rows."""
+def customer_profile(store: Store, *cols: str, ids: list | None = None) -> DataFrame:
+    """One row per customer id; descriptive columns come from one of its rows.
+
+    ``ids`` restricts the profile to those customers (the filter reaches the scan).
+    """
+    customers = store.customers if ids is None else store.customers.filter(in_list("customer_id", ids))
     pick = F.min(F.struct(*[F.col(c) for c in cols])).alias("_p")
-    return store.customers.groupBy("customer_id").agg(pick).select("customer_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
+    return customers.groupBy("customer_id").agg(pick).select("customer_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
 def valid_reviews(store: Store, *cols: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import (as_date, cents, half_up_div, money, month_text, months_back,
+from cartwheel.functions.expressions import (as_date, cents, half_up_div, in_list, money, month_text, months_back,
                                              pct)
 from cartwheel.functions.joins import salted_join
 from cartwheel.operators.common import (catalog, completed_orders, customer_ids, customer_profile,
@@ -27,16 +27,21 @@ def top_customers(store: Store, as_of: str = DEFAULT_AS_OF, months: int = 12, n:
     """The ``n`` biggest spenders on completed orders since ``as_of`` minus ``months``.
 
     There is no upper date bound.  Orders must name a known customer exactly.
+    The top ``n`` are chosen on the aggregated spend (only ``n`` rows reach the
+    driver); names are then looked up for those customers only.
     Columns: customer_id, name, email, country, total_spend, order_count.
     """
     orders = completed_orders(store, "customer_id", "total_amount", since=months_back(as_of, months),
                               need=("customer_id",))
     spend = orders.groupBy("customer_id").agg(
         money(F.sum("total_amount")).alias("total_spend"), F.count("*").alias("order_count"))
-    people = customer_profile(store, "name", "email", "country")
-    return (spend.join(people, "customer_id")
-            .orderBy(F.col("total_spend").desc_nulls_last(), F.col("customer_id"))
-            .limit(n)
+    known = spend.join(customer_ids(store), "customer_id", "left_semi")
+    best = known.orderBy(F.col("total_spend").desc_nulls_last(), F.col("customer_id")).limit(n).collect()
+    top = store.spark.createDataFrame(
+        [(r["customer_id"], r["total_spend"], r["order_count"], i) for i, r in enumerate(best)],
+        "customer_id string, total_spend decimal(20,2), order_count bigint, position int")
+    people = customer_profile(store, "name", "email", "country", ids=[r["customer_id"] for r in best])
+    return (top.join(people, "customer_id").orderBy("position")
             .select("customer_id", "name", "email", "country", "total_spend", "order_count"))
 
 
@@ -109,26 +114,32 @@ def top_order_details(store: Store, n: int = 10) -> DataFrame:
     """The ``n`` largest completed orders with their customer and product names.
 
     Orders need a known customer and at least one line of a known product.  The
-    top ``n`` are chosen first; only their lines are then joined to product
-    names (a comma-separated list in line order, repeats kept).
+    top ``n`` are chosen first (only they reach the driver); then just their
+    lines are joined to product names (a comma-separated list in line order,
+    repeats kept) and just their customers are looked up.
     """
     orders = completed_orders(store, "customer_id", "order_date", "status", "total_amount", need=("customer_id",))
-    orders = salted_join(orders, customer_ids(store), "customer_id", "left_semi", hot=store.hot("shop_orders", "customer_id"))
+    orders = salted_join(orders, customer_ids(store), "customer_id", "left_semi",
+                         hot=store.hot("shop_orders", "customer_id"))
     known = salted_join(order_lines(store, "order_id", "product_id"),
                         catalog(store), "product_id", "left_semi", hot=store.hot("order_items", "product_id"))
     with_lines = orders.join(known.select("order_id").distinct(), "order_id", "left_semi")
-    top = with_lines.orderBy(F.col("total_amount").desc_nulls_last(), "order_id").limit(n)
-    top_lines = known.join(F.broadcast(top.select("order_id")), "order_id")
+    best = with_lines.orderBy(F.col("total_amount").desc_nulls_last(), "order_id").limit(n).collect()
+    top = store.spark.createDataFrame(
+        [(r["order_id"], r["customer_id"], r["order_date"], r["status"], r["total_amount"], i) for i, r in enumerate(best)],
+        "order_id bigint, customer_id string, order_date timestamp_ntz, status string, total_amount decimal(10,2), "
+        "position int")
+    top_lines = known.filter(in_list("order_id", [r["order_id"] for r in best]))
     names = (top_lines.join(catalog(store, "name"), "product_id")
              .groupBy("order_id").agg(
                  F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY order_item_id)").alias("product_names"),
                  F.countDistinct("product_id").alias("product_count")))
-    people = customer_profile(store, "name", "email", "country")
+    people = customer_profile(store, "name", "email", "country", ids=list({r["customer_id"] for r in best}))
     return (top.join(names, "order_id").join(people, "customer_id")
+            .orderBy("position")
             .select("order_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"),
                     F.col("country").alias("customer_country"), "product_names", "product_count",
-                    "order_date", "status", money("total_amount", 10).alias("order_total"))
-            .orderBy(F.col("order_total").desc_nulls_last(), "order_id"))
+                    "order_date", "status", money("total_amount", 10).alias("order_total")))
 
 
 def customer_spend_summary(store: Store) -> DataFrame:

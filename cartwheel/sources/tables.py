@@ -31,6 +31,15 @@ SKEW_COLUMNS = {
 }
 
 
+# Below this many rows a table is not searched for hot keys: its partitions are
+# small enough that skew cannot hurt.  Settable per session (0 always searches).
+SKEW_MIN_ROWS = 5_000_000
+
+
+def skew_min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get("cartwheel.skew.minRows", str(SKEW_MIN_ROWS)))
+
+
 @dataclass
 class Store:
     """The store tables, either read from a folder or given as DataFrames."""
@@ -78,13 +87,19 @@ class Store:
     def hot(self, table: str, column: str) -> dict:
         """Heavy-hitter values of ``table.column`` with their shares (see ``functions.joins.hot_values``).
 
-        All join columns of a table are scanned together, once per store.
+        All join columns of a table are scanned together, once per store;
+        tables under ``cartwheel.skew.minRows`` rows are not searched.
         """
         from cartwheel.functions.joins import hot_values
         if (table, column) not in self.hot_cache:
             columns = SKEW_COLUMNS.get(table, ())
             columns = list(columns) if column in columns else [column]
-            for c, values in hot_values(self.table(table), columns).items():
+            df = self.table(table)
+            if skew_min_rows(self.spark) and df.count() < skew_min_rows(self.spark):
+                found = {c: {} for c in columns}
+            else:
+                found = hot_values(df, columns)
+            for c, values in found.items():
                 self.hot_cache[(table, c)] = values
         return self.hot_cache[(table, column)]
 
