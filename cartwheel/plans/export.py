@@ -57,3 +57,26 @@ def partitioned_order_store(store: Store, dest: str) -> DataFrame:
     parts = [orders.select(F.lit("shop_orders").alias("table_name"), "part_value", F.col("count").alias("row_count")),
              products.select(F.lit("products").alias("table_name"), "part_value", F.col("count").alias("row_count"))]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def table_layout(df: DataFrame, dest: str, partition_by: list[str] | None = None,
+                 sort_by: list[str] | None = None) -> str:
+    """Publish ``df`` under ``dest`` arranged for its filter and join columns; returns the version folder.
+
+    ``partition_by`` columns become folders (filters on them read only the
+    matching parts); rows are clustered by ``sort_by`` within each file, which
+    keeps Parquet min/max statistics tight so filters on those columns skip
+    row groups.  Typical layouts: orders by month, clustered by customer and
+    date; lines clustered by order and product; reviews by product and customer.
+    """
+    root = VersionedRoot(df.sparkSession, dest)
+    version = root.new_version()
+    arranged = df.repartition(*partition_by) if partition_by else df
+    if sort_by:
+        arranged = arranged.sortWithinPartitions(*(partition_by or []), *sort_by)
+    writer = arranged.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{version}/table")
+    root.publish(version)
+    return version

@@ -14,6 +14,7 @@ Spark writes many part files, which keeps the read parallel.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,18 +59,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def _missing_path(error: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a headered CSV source as text columns named by ``schema``, bound by header name."""
-    if not path_exists(spark, path):
-        raise SourceError(f"missing source: {path}")
-    raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    try:
+        raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    except AnalysisException as error:
+        if _missing_path(error):
+            raise SourceError(f"missing source: {path}") from error
+        raise
     header = raw.columns
     expected = [f.name for f in schema.fields]
     missing = [c for c in expected if c not in header]

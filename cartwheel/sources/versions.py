@@ -14,7 +14,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.sources.csv import path_exists
+from pyspark.errors import AnalysisException
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """A small append-only Parquet log, or None when nothing was written to it yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
 
 
 class VersionedRoot:
@@ -36,10 +46,10 @@ class VersionedRoot:
         row.coalesce(1).write.mode("append").parquet(self.log)
 
     def current(self) -> str | None:
-        if not path_exists(self.spark, self.log):
+        log = read_log(self.spark, self.log)
+        if log is None:
             return None
-        latest = (self.spark.read.parquet(self.log)
-                  .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
+        latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
         return latest["version"] if latest else None
 
     def read(self, table: str) -> DataFrame:

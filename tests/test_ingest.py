@@ -119,3 +119,32 @@ def test_quarantine_rejects_children_of_rejected_parents(spark):
     root = VersionedRoot(spark, dest)
     assert sorted(r.order_id for r in root.read("shop_orders").collect()) == [1, 2]
     assert len(ORDERS) == 5
+
+
+def test_table_layout_prunes_partitions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cartwheel.functions.expressions import month_text
+    from cartwheel.sources.tables import Store
+    orders = Store(spark, f"{data_root}/sf0.01").orders.withColumn("order_month", month_text("order_date"))
+    version = export.table_layout(orders, os.path.join(scratch(), "orders"), ["order_month"], ["customer_id", "order_date"])
+    back = spark.read.parquet(f"{version}/table")
+    assert back.count() == orders.count()
+    one_month = back.filter(F.col("order_month") == "2025-03")
+    assert one_month.count() == orders.filter(F.col("order_month") == "2025-03").count()
+    only_that_folder = spark.read.parquet(f"{version}/table/order_month=2025-03")
+    assert only_that_folder.count() == one_month.count()
+
+
+def test_partitioned_store_reads_back_exactly(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cartwheel.sources.tables import Store
+    store = Store(spark, f"{data_root}/odd")
+    dest = os.path.join(scratch(), "parts")
+    parts = export.partitioned_order_store(store, dest)
+    root = VersionedRoot(spark, dest)
+    back = root.read("shop_orders").drop("order_month")
+    assert back.exceptAll(store.orders).count() == 0 and store.orders.exceptAll(back).count() == 0
+    totals = {r.table_name: r.n for r in parts.groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()}
+    assert totals == {"shop_orders": store.orders.count(), "products": store.products.count()}
