@@ -129,16 +129,24 @@ def mismatched_orders(store: Store, tolerance: str = "0.01") -> DataFrame:
 
 
 def integrity_report(store: Store) -> DataFrame:
-    """Row counts, null foreign keys, orphaned references and the number of drifted totals; read-only."""
-    counts = table_row_counts(store, CORE_TABLES).select(
-        F.lit("row_count").alias("section"), F.col("table_name").alias("subject"), F.col("row_count").alias("value"))
-    nulls = null_key_counts(store).select(F.lit("null_keys").alias("section"), F.col("check_name").alias("subject"),
-                                          F.col("null_rows").alias("value"))
+    """Row counts, null foreign keys, orphaned references and the number of drifted totals; read-only.
+
+    Each table is scanned once for its row count and null-key count together.
+    """
+    parts = []
+    for t in CORE_TABLES:
+        checks = [(name, cols) for name, table, cols in NULL_KEY_CHECKS if table == t]
+        aggs = [F.count("*").alias("rows")] + [
+            F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])).alias(f"n{i}")
+            for i, (_, cols) in enumerate(checks)]
+        entries = [f"'row_count', '{t}', rows"] + [f"'null_keys', '{name}', n{i}" for i, (name, _) in enumerate(checks)]
+        parts.append(store.table(t).agg(*aggs).select(
+            F.expr(f"stack({len(entries)}, {', '.join(entries)}) as (section, subject, value)")))
     orphans = fk_orphans(store).select(F.lit("orphans").alias("section"), F.col("relation").alias("subject"),
                                        F.col("violations").alias("value"))
     drift = total_drift(store).agg(F.count("*").alias("value")).select(
         F.lit("totals").alias("section"), F.lit("mismatches").alias("subject"), "value")
-    return _union([counts, nulls, orphans, drift])
+    return _union([*parts, orphans, drift])
 
 
 def order_quarantine(store: Store, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports over time: daily and monthly revenue, status mix, basket sizes and the revenue cube.
 
 Per-day and per-month series are aggregated first; the windows that follow
-(running totals, shares within a month) run over those small aggregates, whose
-size is bounded by the calendar span rather than by the number of orders.
+(shares within a month) run over those small aggregates, and the running total
+is a distributed prefix sum (``functions.windows.running_total``).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import cents, money, month_text, pct, half_up_div
 from cartwheel.functions.joins import salted_join
+from cartwheel.functions.windows import running_total
 from cartwheel.operators.common import all_orders, catalog, completed_orders, order_lines
 from cartwheel.sources.tables import Store
 
@@ -21,8 +22,8 @@ def daily_revenue_running_total(store: Store) -> DataFrame:
     orders = completed_orders(store, "order_date", "total_amount", need=("order_date",))
     days = orders.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count("*").alias("orders"), F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"))
-    running = F.sum("revenue").over(Window.orderBy("order_day").rowsBetween(Window.unboundedPreceding, 0))
-    return days.select("order_day", "orders", money("revenue").alias("revenue"), money(running).alias("running_revenue"))
+    running = running_total(days, "order_day", "revenue", "running")
+    return running.select("order_day", "orders", money("revenue").alias("revenue"), money("running").alias("running_revenue"))
 
 
 def monthly_revenue_growth(store: Store) -> DataFrame:
