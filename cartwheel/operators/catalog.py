@@ -147,9 +147,9 @@ def category_rating_distribution(store: Store) -> DataFrame:
     per_product = valid_reviews(store, "product_id", "rating").groupBy("product_id", "rating").count()
     g = per_product.join(catalog(store, "category"), "product_id").groupBy("category", "rating") \
         .agg(F.sum("count").alias("reviews"))
-    w = Window.partitionBy("category")
+    g = g.withColumn("category_reviews", F.sum("reviews").over(Window.partitionBy("category")))
     return g.select("category", F.col("rating").cast("int").alias("rating"), "reviews",
-                    pct("reviews", F.sum("reviews").over(w)).alias("share_pct"))
+                    pct("reviews", "category_reviews").alias("share_pct"))
 
 
 def rating_trend_monthly(store: Store) -> DataFrame:

@@ -42,8 +42,8 @@ def order_status_mix(store: Store) -> DataFrame:
     """Orders per month and status text as stored, with each status's share of the month."""
     orders = all_orders(store, "order_date", "status")
     g = orders.groupBy(month_text("order_date").alias("month"), "status").agg(F.count("*").alias("orders"))
-    month_total = F.sum("orders").over(Window.partitionBy("month"))
-    return g.select("month", "status", "orders", pct("orders", month_total).alias("share_pct"))
+    g = g.withColumn("month_orders", F.sum("orders").over(Window.partitionBy("month")))
+    return g.select("month", "status", "orders", pct("orders", "month_orders").alias("share_pct"))
 
 
 def basket_size_distribution(store: Store) -> DataFrame:
