@@ -27,11 +27,19 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import in_list, lookup
 
 HOT_SUPPORT = 0.001  # a key on at least 0.1% of rows is treated as hot
+SKEW_MIN_ROWS = 5_000_000  # frames smaller than this are not searched for hot keys
 _SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> dict:
-    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares."""
+    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares.
+
+    Frames under the session's ``cartwheel.skew.minRows`` rows are not searched
+    (their partitions are too small for skew to matter).
+    """
+    gate = int(df.sparkSession.conf.get("cartwheel.skew.minRows", str(SKEW_MIN_ROWS)))
+    if gate and df.count() < gate:
+        return {}
     return hot_values(df, [key], support)[key]
 
 

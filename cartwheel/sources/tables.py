@@ -31,12 +31,12 @@ SKEW_COLUMNS = {
 }
 
 
-# Below this many rows a table is not searched for hot keys: its partitions are
-# small enough that skew cannot hurt.  Settable per session (0 always searches).
-SKEW_MIN_ROWS = 5_000_000
-
-
 def skew_min_rows(spark: SparkSession) -> int:
+    """Below this many rows a table is not searched for hot keys: its partitions are
+    small enough that skew cannot hurt.  Session setting ``cartwheel.skew.minRows``
+    (0 always searches)."""
+    from cartwheel.functions.joins import SKEW_MIN_ROWS
+
     return int(spark.conf.get("cartwheel.skew.minRows", str(SKEW_MIN_ROWS)))
 
 
