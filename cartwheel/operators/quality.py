@@ -63,18 +63,31 @@ def rating_out_of_range(store: Store) -> DataFrame:
     return unique(r.select("review_id", "product_id", "customer_id", "rating"), "review_id")
 
 
-def _orphans(store: Store, child: str, column: str, parent: str, parent_col: str) -> DataFrame:
-    keys = store.table(child).groupBy(F.col(column).alias("k")).agg(F.count("*").alias("n"))
-    parents = store.table(parent).select(F.col(parent_col).alias("k")).distinct()
-    missing = keys.filter(F.col("k").isNotNull()).join(parents, "k", "left_anti")
-    nulls = keys.filter(F.col("k").isNull())
-    total = missing.select("n").unionByName(nulls.select("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-    return total.select(F.lit(f"{child}.{column}").alias("relation"), F.col("violations").cast("bigint"))
-
-
 def fk_orphans(store: Store, only_violations: bool = True) -> DataFrame:
-    """Child rows (as stored) whose reference is null or has no parent, per relation."""
-    out = _union([_orphans(store, *fk) for fk in FOREIGN_KEYS])
+    """Child rows (as stored) whose reference is null or has no parent, per relation.
+
+    One plan for all references: each child table is scanned once and its
+    reference columns are counted per (relation, key) - a hot key becomes one
+    counted row before any shuffle - then compared with the labelled parent
+    keys in a single anti join.
+    """
+    children = []
+    for child in dict.fromkeys(c for c, *_ in FOREIGN_KEYS):
+        refs = [col for c, col, _, _ in FOREIGN_KEYS if c == child]
+        labelled = F.explode(F.array(*[F.struct(F.lit(f"{child}.{col}").alias("relation"),
+                                                F.col(col).cast("string").alias("k")) for col in refs]))
+        children.append(store.table(child).select(labelled.alias("x")).select("x.*")
+                        .groupBy("relation", "k").agg(F.count("*").alias("n")))
+    keys = _union(children)
+    parents = _union([store.table(parent).select(F.lit(f"{child}.{col}").alias("relation"),
+                                                 F.col(parent_col).cast("string").alias("k"))
+                      for child, col, parent, parent_col in FOREIGN_KEYS]).filter(F.col("k").isNotNull()).distinct()
+    missing = keys.filter(F.col("k").isNotNull()).join(parents, ["relation", "k"], "left_anti")
+    unmatched = missing.unionByName(keys.filter(F.col("k").isNull()))
+    per_relation = unmatched.groupBy("relation").agg(F.sum("n").alias("violations"))
+    relations = store.spark.createDataFrame([(f"{c}.{col}",) for c, col, _, _ in FOREIGN_KEYS], "relation string")
+    out = relations.join(per_relation, "relation", "left").select(
+        "relation", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
     return out.filter(F.col("violations") > 0) if only_violations else out
 
 
