@@ -11,7 +11,7 @@ from cartwheel.plans import export, ingest
 from cartwheel.schema import CORE_TABLES, SCHEMAS
 from cartwheel.sources.csv import SourceError, read_csv, write_csv
 from cartwheel.sources.versions import VersionedRoot
-from tests.fixtures import small_store
+from tests.fixtures import REVIEWS, small_store
 
 
 def scratch():
@@ -67,7 +67,7 @@ def test_clean_load_writes_repaired_tables(spark):
 
 def test_dirty_load_writes_nothing(spark):
     bad_review = (5, 3, "c9", 9, "Made up.", dt.datetime(2024, 8, 9))
-    store = small_store(spark, reviews=[*__import__("tests.fixtures", fromlist=["x"]).REVIEWS, bad_review])
+    store = small_store(spark, reviews=[*REVIEWS, bad_review])
     dest = os.path.join(scratch(), "store")
     sources = write_sources(spark, store)
     report = {(r.check, r.subject): r.violations for r in ingest.csv_ingest(spark, sources, dest).collect()}
