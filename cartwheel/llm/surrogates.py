@@ -135,7 +135,7 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
         taken = real if settled is None else real.unionByName(settled.select("kind", "value"))
         won = drawn.join(taken, ["kind", "value"], "left_anti").groupBy("kind", "value").agg(F.min("core").alias("core")) \
             .withColumn("attempt", F.lit(attempt)).checkpoint()
-        if attempt > 20 and won.isEmpty():
+        if attempt > 100:
             raise ValueError("an entity's format leaves fewer different values than there are entities")
         waiting = waiting.join(won, ["kind", "core"], "left_anti").checkpoint()
         settled = won if settled is None else settled.unionByName(won)

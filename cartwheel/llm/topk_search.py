@@ -98,7 +98,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
         edge = F.col("low") + F.col("k.bin") * F.col("width")
         ranges = ranges.join(kth, "id", "left").select(
             "id", F.coalesce(edge, "low").alias("low"),
-            F.coalesce(F.least(edge + F.col("width") - 1, "high"), "low").alias("high"),  # too few candidates: keep all
+            F.when(edge.isNull(), F.col("low")).otherwise(F.least(edge + F.col("width") - 1, "high")).alias("high"),  # too few: keep all
             F.coalesce(F.col("missing") - F.col("k.better"), "missing").alias("missing"))
     best = blocks.cogroup(dealt).applyInPandas(lambda q, c: _winners(q, c, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
