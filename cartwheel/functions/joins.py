@@ -27,19 +27,11 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import in_list, lookup
 
 HOT_SUPPORT = 0.001  # a key on at least 0.1% of rows is treated as hot
-SKEW_MIN_ROWS = 5_000_000  # frames smaller than this are not searched for hot keys
 _SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> dict:
-    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares.
-
-    Frames under the session's ``cartwheel.skew.minRows`` rows are not searched
-    (their partitions are too small for skew to matter).
-    """
-    gate = int(df.sparkSession.conf.get("cartwheel.skew.minRows", str(SKEW_MIN_ROWS)))
-    if gate and df.count() < gate:
-        return {}
+    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares."""
     return hot_values(df, [key], support)[key]
 
 
@@ -93,17 +85,19 @@ def salted_join(many: DataFrame, one: DataFrame, on: str, how: str = "inner", *,
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``many`` is
     the left side).  ``hot`` maps hot values to their share of ``many``'s rows
-    (or lists them); it is computed from ``many`` when not given.
+    (or lists them); it is computed from ``many`` when not given.  Rows with a
+    null key match nothing, so those that the join returns are spread by their hash.
     """
     if hot is None:
         hot = hot_keys(many, on)
-    if not hot:
+    if not hot and how not in ("left", "left_anti"):
         return many.join(one, on, how)
     per_value = buckets_for(hot, buckets or salt_buckets(many))
     size = lookup(on, per_value)
     hot_col: Column = in_list(on, list(per_value))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or many.columns)])
-    many_s = many.withColumn(_SALT, F.when(hot_col, F.pmod(row_hash, size)).otherwise(F.lit(0)).cast("int"))
+    many_s = many.withColumn(_SALT, F.when(hot_col, F.pmod(row_hash, size))
+                              .when(F.col(on).isNull(), F.pmod(row_hash, F.lit(1 << 20))).otherwise(F.lit(0)).cast("int"))
     one_s = one.withColumn(
         _SALT, F.explode(F.when(hot_col, F.sequence(F.lit(0), size.cast("int") - 1)).otherwise(F.array(F.lit(0)))))
     return many_s.join(one_s, [on, _SALT], how).drop(_SALT)

@@ -14,8 +14,11 @@ Spark writes many part files, which keeps the read parallel.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +51,7 @@ READ_OPTIONS = {
 # Quoted empty fields are read as this marker and turned back into empty text,
 # because Spark's reader otherwise maps them to null like an empty unquoted field.
 EMPTY_MARK = READ_OPTIONS["emptyValue"]
+RAGGED = "_ragged"  # the record of a row whose fields do not match the header
 
 
 class SourceError(ValueError):
@@ -63,34 +67,71 @@ def _missing_path(error: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The source's files, grouped by their first line."""
+    lines = spark.read.text(path).filter("_metadata.file_block_start = 0") \
+        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in headers.orderBy("file").toLocalIterator():
+        found.setdefault(row["header"].removeprefix("\ufeff"), []).append(row["file"])
+    return found
+
+
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a headered CSV source as text columns named by ``schema``, bound by header name."""
+    """Read a headered CSV source as text columns named by ``schema``.
+
+    Every file is bound by its own header, so files may order their columns
+    differently.  A row with too many or too few fields keeps its record in the
+    columns that are not text, where it does not convert.
+    """
     try:
-        raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+        groups = _files_by_header(spark, path)
     except AnalysisException as error:
         if _missing_path(error):
             raise SourceError(f"missing source: {path}") from error
         raise
-    header = raw.columns
     expected = [f.name for f in schema.fields]
-    missing = [c for c in expected if c not in header]
-    extra = [c for c in header if c not in expected]
-    if missing:
-        raise SourceError(f"{path}: missing columns {missing}")
-    if extra:
-        raise SourceError(f"{path}: extra columns {extra}")
-    return raw.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in expected])
+    parts = []
+    for line, files in (groups or {"": []}).items():
+        header = next(csv.reader([line]), [])
+        missing = [c for c in expected if c not in header]
+        extra = [c for c in header if c not in expected]
+        if missing:
+            raise SourceError(f"{path}: missing columns {missing}")
+        if extra or len(header) != len(expected):
+            raise SourceError(f"{path}: extra columns {extra or header}")
+        fields = ", ".join(f"`{c}` string" for c in [*header, RAGGED])
+        raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()) \
+            .option("columnNameOfCorruptRecord", RAGGED).schema(fields).csv(files)
+        parts.append(raw.select(*[_field(f) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _field(field: T.StructField) -> Column:
+    value = F.when(F.col(field.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(field.name))
+    if not isinstance(field.dataType, T.StringType):
+        value = F.when(F.col(RAGGED).isNotNull(), F.concat(F.lit("ragged row: "), RAGGED)).otherwise(value)
+    return value.alias(field.name)
+
+
+def _converted(field: T.StructField) -> Column:
+    """The field's value in its type; null if it does not convert, or only by rounding."""
+    value = F.col(field.name).try_cast(field.dataType)
+    if isinstance(field.dataType, T.DecimalType):
+        return F.when(F.col(field.name).try_cast("decimal(38,18)") == value, value)
+    return value
 
 
 def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert text columns to the schema's types; fields that do not convert become null."""
     return text.select(*[F.col(f.name) if isinstance(f.dataType, T.StringType)
-                         else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+                         else _converted(f).alias(f.name) for f in schema.fields])
 
 
 def conversion_failures(text: DataFrame, schema: T.StructType) -> DataFrame:
     """One row: per non-text column, the count of non-null fields that do not convert."""
-    checks = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
+    checks = [F.count_if(F.col(f.name).isNotNull() & _converted(f).isNull()).alias(f.name)
               for f in schema.fields if not isinstance(f.dataType, T.StringType)]
     return text.agg(*checks) if checks else text.limit(1).select(F.lit(0).alias("none"))
 

@@ -16,5 +16,4 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cartwheel-test-")
     session = local_session("cartwheel-tests", cores=8, shuffle_partitions=8, checkpoint_dir=f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("cartwheel.skew.minRows", "0")
     yield session
