@@ -84,7 +84,7 @@ def predict_language(text: str | Column, model: LanguageModel) -> Column:
             yield pd.DataFrame([_classify(t, compressors, model.min_margin) for t in texts],
                                columns=["lang_pred", "score", "accepted"])
 
-    return classify(text)
+    return classify.asNondeterministic()(text)  # else a filter on the result compresses every text again
 
 
 def _classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], least: float) -> tuple[str, float, bool]:
