@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 from cartwheel.sources.csv import conversion_failures, read_csv, read_csv_text
 
-SCHEMA = T.StructType().add("id", "bigint").add("price", "decimal(10,2)").add("name", "string")
+SCHEMA = T.StructType().add("id", T.LongType()).add("price", T.DecimalType(10, 2)).add("name", T.StringType())
 
 
 def source(tmp_path, *files):
