@@ -38,8 +38,8 @@ FEATURES = ("listed", "learned", "near second person", "disguised", "capitals",
 
 _PUNCTUATION = b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~-'"
 _PLAIN = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
-_REST = _PUNCTUATION.translate(None, b"@$!*")
-_DISGUISE = bytes.maketrans(b"013457@$!" + _REST, b"oieastasi" + b" " * len(_REST))
+_REST = _PUNCTUATION.translate(None, b"@$*")
+_DISGUISE = bytes.maketrans(b"013457@$" + _REST, b"oieastas" + b" " * len(_REST))
 
 
 def _masked(word: str) -> set[str]:
@@ -61,7 +61,7 @@ def text_features(text: str | Column, learned: list[str]) -> Column:
         taught = sum(map(given.__contains__, words)) if given else 0
         near = sum(not persons.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
         disguised = 0
-        if len(lower.translate(None, b"0134579@$!*")) < len(lower):
+        if len(lower.translate(None, b"013457@$*")) < len(lower):
             spelled = lower.translate(_DISGUISE).split()
             disguised = max(0, sum(w in listed or w in starred for w in spelled) - len(hits))
         count = lambda characters: size - len(raw.translate(None, characters)) if raw else 0
