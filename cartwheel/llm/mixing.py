@@ -88,5 +88,5 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     ordered = with_running_total(rows, names, [id_col], "tokens", "_before", seed)
     last = (F.col("_before") < F.floor(F.col("_given") - F.col("_whole") * F.col("total"))) & (F.col("_whole") < max_epochs)
     taken = F.when(F.col("tokens") > 0, F.coalesce("_whole", F.lit(0)) + F.coalesce(last.cast("int"), F.lit(0))).otherwise(0)
-    return ordered.join(F.broadcast(plan), names).select(
+    return ordered.join(plan, names).select(
         id_col, *[F.col(n).alias(k) for n, k in zip(names, levels)], "tokens", taken.cast("int").alias("epochs"))
