@@ -29,6 +29,11 @@ def month_text(ts: str | Column) -> Column:
     return F.date_format(col(ts), "yyyy-MM")
 
 
+def tidy(c: str | Column) -> Column:
+    """Text without white space at its ends."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def as_date(value: str | dt.date | dt.datetime) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import cents, half_up_div, midnight, money, pct
 from cartwheel.functions.joins import salted_join
+from cartwheel.functions.windows import medians
 from cartwheel.operators.common import all_orders, catalog, completed_orders, order_lines, valid_reviews
 from cartwheel.schema import DEFAULT_AS_OF
 from cartwheel.sources.tables import Store
@@ -161,3 +162,42 @@ def rating_trend_monthly(store: Store) -> DataFrame:
     g = per_product.join(catalog(store, "category"), "product_id").groupBy("category", "month").agg(
         F.sum("n").alias("reviews"), F.sum("stars").alias("stars"))
     return g.select("category", "month", "reviews", half_up_div("stars", "reviews", 1, 2).alias("avg_rating"))
+
+
+def price_change_history(store: Store) -> DataFrame:
+    """Every price charged for a product: its lines, first and last use, and its discount on the list price."""
+    lines = order_lines(store, "order_id", "product_id", "unit_price") \
+        .filter(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
+    dated = salted_join(lines, all_orders(store, "order_date"), "order_id", "left", hot=store.hot("order_items", "order_id"))
+    used = dated.groupBy("product_id", "unit_price").agg(
+        F.count("*").alias("lines"), F.min("order_date").alias("first_used_at"), F.max("order_date").alias("last_used_at"))
+    listed = used.join(catalog(store, "price").withColumnRenamed("price", "list_price"), "product_id", "left")
+    return listed.select("product_id", "unit_price", "lines", "first_used_at", "last_used_at", "list_price", half_up_div(
+        cents("list_price") - cents("unit_price"), cents("list_price"), 100, 2, 20).alias("discount_pct"))
+
+
+def review_after_purchase_days(store: Store) -> DataFrame:
+    """Per category: reviews by buyers, and the mean and median days since their latest purchase before it.
+
+    Purchases and reviews of a customer and product are put in order day by
+    day, so that a shared account with many of both is not one task.
+    """
+    orders = all_orders(store, "customer_id", "order_date", "status").filter(
+        F.col("status").isin("paid", "shipped", "returned") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    lines = order_lines(store, "order_id", "product_id").filter(F.col("product_id").isNotNull())
+    pair, none = ["customer_id", "product_id"], F.lit(None)
+    bought = salted_join(lines, orders, "order_id", hot=store.hot("order_items", "order_id")) \
+        .select(*pair, F.col("order_date").alias("at"), F.col("order_date").alias("bought"), none.cast("long").alias("review_id")).distinct()
+    written = store.reviews.filter("customer_id IS NOT NULL AND product_id IS NOT NULL AND created_at IS NOT NULL") \
+        .select(*pair, F.col("created_at").alias("at"), none.cast("timestamp_ntz").alias("bought"), "review_id").distinct()
+    events = bought.unionByName(written).withColumn("day", F.to_date("at"))
+    today = Window.partitionBy(*pair, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*pair, "day").agg(F.max("bought").alias("last")).withColumn("earlier", F.max("last").over(before)).drop("last")
+    latest = events.withColumn("last", F.max("bought").over(today)).filter("review_id IS NOT NULL").join(days, [*pair, "day"]) \
+        .withColumn("last", F.coalesce("last", "earlier")).filter("last IS NOT NULL")
+    waited = latest.select("product_id", (F.expr("timestampdiff(MICROSECOND, last, at)") / 86_400_000_000).alias("days"))
+    counted = salted_join(waited, catalog(store, "category"), "product_id").select("category", "days").checkpoint()
+    mean = counted.groupBy("category").agg(F.count("*").alias("reviews"), F.avg("days").alias("avg_days"))
+    middle = medians(counted, "category", "days", "median_days").withColumnRenamed("category", "_category")
+    return mean.join(middle, F.col("category").eqNullSafe(F.col("_category"))).select("category", "reviews", "avg_days", "median_days")

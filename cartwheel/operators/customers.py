@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import half_up_div, midnight, money, month_text, ntz, pct
+from cartwheel.functions.expressions import half_up_div, midnight, money, month_text, ntz, pct, tidy
 from cartwheel.functions.joins import salted_join
 from cartwheel.functions.windows import global_positions, with_previous
 from cartwheel.operators.common import all_orders, completed_orders, customer_ids, order_lines
@@ -124,13 +124,9 @@ def signup_to_first_order(store: Store) -> DataFrame:
         F.count_if(F.col("days").between(0, 30)).alias("within_30_days"))
 
 
-def _tidy(c: str) -> F.Column:
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-
-
 def shared_email_customers(store: Store) -> DataFrame:
     """Normalised (trimmed, lower-case) email addresses held by two or more customer ids."""
-    emails = (store.customers.select("customer_id", F.lower(_tidy("email")).alias("email"))
+    emails = (store.customers.select("customer_id", F.lower(tidy("email")).alias("email"))
               .filter(F.col("email").isNotNull() & (F.col("email") != "")).distinct())
     g = emails.groupBy("email").agg(F.count("*").alias("customer_count"),
                                     F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
@@ -208,10 +204,10 @@ def clean_customers(store: Store) -> DataFrame:
     kept = salted_join(rows, single, "customer_id", "left_semi", hot=store.hot("customers", "customer_id"))
     return kept.select(
         "customer_id",
-        F.regexp_replace(_tidy("name"), r"\s+", " ").alias("name"),
-        F.lower(_tidy("email")).alias("email"),
+        F.regexp_replace(tidy("name"), r"\s+", " ").alias("name"),
+        F.lower(tidy("email")).alias("email"),
         "signup_date",
-        _tidy("country").alias("country"),
+        tidy("country").alias("country"),
         F.when(F.col("is_premium").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.col("is_premium") == "True").alias("is_premium"))
 

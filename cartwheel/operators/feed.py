@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import month_text
+from cartwheel.functions.joins import salted_join
 from cartwheel.functions.windows import with_previous
 from cartwheel.operators.common import all_orders
 from cartwheel.sources.tables import Store
@@ -84,3 +85,24 @@ def order_status_upsert(store: Store) -> DataFrame:
 def unknown_order_changes(store: Store) -> DataFrame:
     """Feed changes naming orders missing from shop_orders (set aside by the upsert)."""
     return changes(store).join(store.orders.select("order_id").distinct(), "order_id", "left_anti")
+
+
+def order_status_history(store: Store) -> DataFrame:
+    """Each known order's statuses as periods without gaps; the last one is open (``valid_to`` is null).
+
+    An order starts with its own status at its date, unless the feed has a
+    change as early.  Of changes at the same moment the greatest update_id counts.
+    """
+    hot = store.hot("order_updates", "order_id")
+    known = all_orders(store, "order_date", "status")
+    moments = changes(store).groupBy("order_id", "updated_at").agg(F.max_by("status", "update_id").alias("status"))
+    moments = salted_join(moments, known.select("order_id"), "order_id", "left_semi", hot=hot) \
+        .select("order_id", "status", F.col("updated_at").alias("valid_from"))
+    first = moments.groupBy("order_id").agg(F.min("valid_from").alias("first"))
+    own = known.filter(F.col("status").isNotNull() & F.col("order_date").isNotNull()).join(first, "order_id", "left") \
+        .filter(F.col("first").isNull() | (F.col("first") > F.col("order_date"))) \
+        .select("order_id", F.lower(F.trim("status")).alias("status"), F.col("order_date").alias("valid_from"))
+    entries = with_previous(moments.unionByName(own), "order_id", "valid_from", "status", ["status"], hot=hot)
+    periods = entries.filter(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
+    ended = with_previous(periods, "order_id", "valid_from", "status", ["valid_from"], hot=hot, following=True)
+    return ended.select("order_id", "status", "valid_from", F.col("next_valid_from").alias("valid_to"))

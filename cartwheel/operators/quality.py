@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import midnight, money, ntz
+from cartwheel.functions.expressions import midnight, money, ntz, tidy
 from cartwheel.functions.joins import salted_join
 from cartwheel.operators.common import all_orders, order_lines
 from cartwheel.schema import CORE_TABLES, DEFAULT_AS_OF, FOREIGN_KEYS, ORDER_STATUSES, SCHEMAS, UNIQUE_COLUMNS
@@ -175,17 +175,13 @@ def order_quarantine(store: Store, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return j.select("order_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _tidy(c: str) -> F.Column:
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-
-
 def clean_orders(store: Store) -> DataFrame:
     """Standardised orders: tidy id and status text (unknown statuses become ``unknown``) and a ``usable`` flag."""
     orders = all_orders(store, "customer_id", "order_date", "status", "total_amount", "shipping_country")
-    status = F.lower(_tidy("status"))
+    status = F.lower(tidy("status"))
     status = F.when(status.isin(*ORDER_STATUSES), status).otherwise(F.lit("unknown"))
-    tidy = orders.select("order_id", F.lower(_tidy("customer_id")).alias("customer_id"), "order_date",
-                         status.alias("status"), "total_amount", _tidy("shipping_country").alias("shipping_country"))
+    tidy = orders.select("order_id", F.lower(tidy("customer_id")).alias("customer_id"), "order_date",
+                         status.alias("status"), "total_amount", tidy("shipping_country").alias("shipping_country"))
     usable = (F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
               & (F.col("status") != "unknown"))
     return tidy.withColumn("usable", usable)
@@ -205,7 +201,7 @@ def invalid_quantity_lines(store: Store) -> DataFrame:
 
 
 def _folded(c: str) -> F.Column:
-    return F.lower(_tidy(c))
+    return F.lower(tidy(c))
 
 
 def shipping_country_mismatch(store: Store) -> DataFrame:

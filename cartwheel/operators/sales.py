@@ -14,11 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import (as_date, cents, half_up_div, in_list, money, month_text, months_back,
-                                             pct)
+from cartwheel.functions.expressions import (as_date, cents, half_up_div, in_list, line_amount, money, month_text,
+                                             months_back, pct, tidy)
 from cartwheel.functions.joins import salted_join
-from cartwheel.operators.common import (catalog, completed_orders, customer_ids, customer_profile,
-                                        order_lines)
+from cartwheel.operators.common import (all_orders, catalog, completed_orders, customer_ids, customer_profile, order_lines)
 from cartwheel.schema import DEFAULT_AS_OF
 from cartwheel.sources.tables import Store
 
@@ -166,3 +165,27 @@ def cancellation_rate_by_country(store: Store) -> DataFrame:
     g = orders.groupBy("shipping_country").agg(
         F.count("*").alias("orders"), F.count_if(F.col("status") == "cancelled").alias("cancelled"))
     return g.select("shipping_country", "orders", "cancelled", pct("cancelled", "orders").alias("cancel_rate_pct"))
+
+
+def sales_fact_table(store: Store) -> DataFrame:
+    """Every distinct order line with its order, buyer and product, tidied; what is missing or ambiguous is null.
+
+    Buyers are matched without regard to case and outer spaces, and only where
+    exactly one distinct customer row fits.
+    """
+    buyer = F.lower(tidy("customer_id"))
+    buyers = store.customers.distinct().groupBy(buyer.alias("customer_id")).agg(
+        F.count("*").alias("n"), F.min(tidy("country")).alias("customer_country"),
+        F.min(F.col("is_premium") == "True").alias("is_premium")).filter("n = 1").drop("n")
+    orders = all_orders(store, "customer_id", "order_date", "status", "shipping_country").select(
+        "order_id", buyer.alias("customer_id"), "order_date", F.lower(tidy("status")).alias("status"),
+        tidy("shipping_country").alias("shipping_country"))
+    orders = salted_join(orders, buyers, "customer_id", "left")
+    products = catalog(store, "category", "cost").withColumn("category", F.lower(tidy("category")))
+    lines = order_lines(store, "order_id", "product_id", "quantity", "unit_price")
+    lines = salted_join(lines, orders, "order_id", "left", hot=store.hot("order_items", "order_id"))
+    lines = salted_join(lines, products, "product_id", "left", hot=store.hot("order_items", "product_id"))
+    return lines.select(
+        "order_item_id", "order_id", "product_id", "customer_id", "order_date", "status", "shipping_country", "category",
+        "customer_country", "is_premium", "quantity", "unit_price", money(line_amount()).alias("revenue"),
+        money(line_amount("quantity", "cost")).alias("cost"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import cents, money, month_text, pct, half_up_div
+from cartwheel.functions.expressions import cents, half_up_div, money, month_text, ntz, pct
 from cartwheel.functions.joins import salted_join
 from cartwheel.functions.windows import running_total
 from cartwheel.operators.common import all_orders, catalog, completed_orders, order_lines
+from cartwheel.schema import DEFAULT_AS_OF
 from cartwheel.sources.tables import Store
 
 
@@ -72,3 +73,18 @@ def revenue_cube(store: Store) -> DataFrame:
         (F.grouping("category") + F.grouping("shipping_country") * 2 + F.grouping("month") * 4).alias("grouping_level"))
     return cube.select("category", "shipping_country", "month", F.col("grouping_level").cast("int"),
                        money("revenue").alias("revenue"))
+
+
+def order_date_anomalies(store: Store, opened: str = "2024-10-01", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per month of arrival: orders dated before the shop opened, after ``as_of``, after they arrived, or in an earlier month.
+
+    An order arrives when the loader first logs it; orders it never logged have a null month.
+    """
+    arrived = store.table("order_arrivals").filter(F.col("order_id").isNotNull()) \
+        .groupBy("order_id").agg(F.min("received_at").alias("arrived"))
+    orders = all_orders(store, "order_date").join(arrived, "order_id", "left")
+    date, start = F.col("order_date"), ntz(opened)
+    return orders.groupBy(month_text("arrived").alias("month")).agg(
+        F.count("*").alias("orders"), F.count_if(date < start).alias("before_opening"),
+        F.count_if(date > ntz(as_of)).alias("after_report_date"), F.count_if(date > F.col("arrived")).alias("after_arrival"),
+        F.count_if((date >= start) & (F.trunc("order_date", "month") < F.trunc("arrived", "month"))).alias("late"))

@@ -8,12 +8,16 @@ storage and return the stored rows.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import approx, baskets, models, catalog, customers, feed, quality, repair, sales, timeline
+from cartwheel.operators import accounts, approx, baskets, models, catalog, customers, feed, quality, repair, sales, timeline
 from cartwheel.plans import analytics_run as analytics_plan
 from cartwheel.plans import export, generate, ingest, publish
-from cartwheel.session import output_root, run_folder
+from cartwheel.session import output_root
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
 
@@ -271,7 +275,7 @@ def quarantine_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    return export.csv_round_trip(Store(spark, folder), run_folder(spark, "csv_round_trip"))
+    return export.csv_round_trip(Store(spark, folder), output_root(spark, "csv_round_trip"))
 
 
 def partitioned_order_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,26 +290,31 @@ def _feed(folder: str, table: str) -> str:
     return streams.exact_glob(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def _state(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a streaming job keeps its state for one source, so that its next run goes on from there."""
+    return output_root(spark, f"{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.stream_order_dedup(spark, _feed(folder, "shop_orders"), run_folder(spark, "stream_order_dedup"))
+    return streams.stream_order_dedup(spark, _feed(folder, "shop_orders"), _state(spark, "stream_order_dedup", folder))
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.streaming_daily_revenue(spark, _feed(folder, "shop_orders"), run_folder(spark, "streaming_daily_revenue"))
+    return streams.streaming_daily_revenue(spark, _feed(folder, "shop_orders"), _state(spark, "streaming_daily_revenue", folder))
 
 
 def status_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.status_change_counts_stream(spark, _feed(folder, "order_updates"),
-                                               run_folder(spark, "status_change_counts_stream"))
+                                               _state(spark, "status_change_counts_stream", folder))
 
 
 def feed_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.feed_lag_stream(spark, _feed(folder, "order_updates"), run_folder(spark, "feed_lag_stream"))
+    return streams.feed_lag_stream(spark, _feed(folder, "order_updates"), _state(spark, "feed_lag_stream", folder))
 
 
 def incremental_order_sync(spark: SparkSession, folder: str) -> DataFrame:
     return streams.incremental_order_sync(spark, Store(spark, folder).orders, _feed(folder, "order_updates"),
-                                          run_folder(spark, "incremental_order_sync"))
+                                          _state(spark, "incremental_order_sync", folder))
 
 
 def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,3 +363,41 @@ def invalid_quantity_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.shipping_country_mismatch(Store(spark, folder))
+
+
+def order_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.order_date_anomalies(Store(spark, folder))
+
+
+def guest_checkout_share(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.guest_checkout_share(Store(spark, folder))
+
+
+def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.price_change_history(Store(spark, folder))
+
+
+def review_after_purchase_days(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.review_after_purchase_days(Store(spark, folder))
+
+
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.sales_fact_table(Store(spark, folder), output_root(spark, "sales_fact_table"))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.order_status_history(Store(spark, folder), output_root(spark, "order_status_history"))
+
+
+def merge_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.merge_customer_accounts(Store(spark, folder), output_root(spark, "merge_customer_accounts"))
+
+
+def line_and_review_store(spark: SparkSession, folder: str) -> DataFrame:
+    return export.line_and_review_store(Store(spark, folder), output_root(spark, "line_and_review_store"))
+
+
+def pseudonymised_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudonyms follow from the secret in ``CARTWHEEL_SECRET``; without one, each run draws its own and forgets it."""
+    secret = os.environ.get("CARTWHEEL_SECRET") or secrets.token_hex(32)
+    return publish.pseudonymised_store(Store(spark, folder), output_root(spark, "pseudonymised_store"), secret)

@@ -6,10 +6,12 @@ later work reads the written files instead of recomputing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators import customers, feed, quality, repair
+from cartwheel.operators import accounts, customers, feed, quality, repair, sales
 from cartwheel.schema import DEFAULT_AS_OF
 from cartwheel.sources.tables import Store
 from cartwheel.sources.versions import VersionedRoot
@@ -59,3 +61,34 @@ def repair_order_totals(store: Store, dest: str, tolerance: str = "0.01") -> Dat
     stored.agg(F.count_if("_changed").alias("totals_changed")).write.mode("errorifexists").parquet(f"{version}/summary")
     root.publish(version)
     return spark.read.parquet(f"{version}/shop_orders")
+
+
+def sales_fact_table(store: Store, dest: str) -> DataFrame:
+    version = publish(store, dest, {"sales": sales.sales_fact_table(store)})
+    return store.spark.read.parquet(f"{version}/sales")
+
+
+def order_status_history(store: Store, dest: str) -> DataFrame:
+    """Write the status periods and, beside them, the changes for unknown orders."""
+    version = publish(store, dest, {"history": feed.order_status_history(store),
+                                    "unknown_changes": feed.unknown_order_changes(store)})
+    return store.spark.read.parquet(f"{version}/history")
+
+
+def merge_customer_accounts(store: Store, dest: str) -> DataFrame:
+    """Write orders and reviews under the surviving accounts; returns which account each id went to."""
+    merged = accounts.surviving_accounts(store).checkpoint()
+    version = publish(store, dest, {"accounts": accounts.account_activity(store, merged),
+                                    **{t: accounts.under_accounts(store, t, merged) for t in ("shop_orders", "reviews")}})
+    return store.spark.read.parquet(f"{version}/accounts")
+
+
+def pseudonymised_store(store: Store, dest: str, secret: str) -> DataFrame:
+    """Write customers, orders and reviews without identities; returns counts of the written tables."""
+    version = publish(store, dest, {t: accounts.without_identities(store, t, secret) for t in accounts.PERSONAL})
+    written = {t: store.spark.read.parquet(f"{version}/{t}") for t in accounts.PERSONAL}
+    known = written["customers"].select("customer_id", F.lit(1).alias("known")).distinct()
+    counts = [df.groupBy("customer_id").agg(F.count("*").alias("n")).join(known, "customer_id", "left").agg(
+        F.lit(t).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.count("customer_id").alias("customer_count"), F.count("known").alias("known_customers")) for t, df in written.items()]
+    return reduce(DataFrame.unionByName, counts)

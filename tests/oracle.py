@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "order_updates")
+TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "order_updates", "order_arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

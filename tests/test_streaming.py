@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from cartwheel.operators import feed
+from cartwheel.plans import jobs
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming.ledger import BatchLedger
@@ -94,3 +95,26 @@ def test_feed_counts_across_batches(spark, data_root, scratch):
     assert_same(rows_of_spark(lag), rows_of_duck(con, reference_sql("feed_lag_stream")))
     counts = streams.status_change_counts_stream(spark, src, os.path.join(scratch, "counts"), max_files_per_trigger=1)
     assert_same(rows_of_spark(counts), rows_of_duck(con, reference_sql("status_change_counts_stream")))
+
+
+def test_registered_jobs_go_on_from_their_last_run(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    orders = write_chunks(folder, "shop_orders", "order_id", 2, os.path.join(scratch, "shop_orders.parquet"))
+    # The newest deliveries arrive first.
+    updates = write_chunks(folder, "order_updates", "received_at DESC, update_id", 3, os.path.join(scratch, "order_updates.parquet"))
+    names = ("stream_order_dedup", "streaming_daily_revenue", "feed_lag_stream", "incremental_order_sync")
+    reveal(orders, 1, "")
+    reveal(updates, 2, "")
+    for name in names:
+        getattr(jobs, name)(spark, scratch)
+    reveal(orders, 2, "")
+    reveal(updates, 3, "")
+    con = duck(folder)
+    for name in names:
+        if name == "incremental_order_sync":
+            want = rows_of_spark(feed.order_status_upsert(Store(spark, folder)))
+        else:
+            want = rows_of_duck(con, reference_sql(name))
+        assert_same(rows_of_spark(drop_rn(getattr(jobs, name)(spark, scratch))), want)
+    batches = BatchLedger(spark, jobs._state(spark, "feed_lag_stream", scratch)).parts("hours")
+    assert batches.agg({"deliveries": "sum"}).first()[0] == spark.read.parquet(f"{folder}/order_updates.parquet").count()
