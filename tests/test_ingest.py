@@ -136,6 +136,23 @@ def test_table_layout_prunes_partitions(spark, data_root):
     assert only_that_folder.count() == one_month.count()
 
 
+def test_parts_tell_empty_text_from_null(spark):
+    from cartwheel.sources.tables import Store
+    names = ["", None, "=", "==", "books", " books", "12", "2024-10-01"]
+    products = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "product_id bigint, category string")
+    orders = spark.createDataFrame([], "order_id bigint, order_date timestamp_ntz")
+    parts = export.partitioned_order_store(Store.of(spark, products=products, shop_orders=orders), os.path.join(scratch(), "parts"))
+    assert sorted(map(str, (r.part_value for r in parts.collect()))) == sorted(map(str, names))
+
+
+def test_second_csv_export_replaces_the_first(spark, data_root):
+    from cartwheel.sources.tables import Store
+    dest = scratch()
+    first = export.csv_round_trip(Store(spark, f"{data_root}/sf0.001"), dest) and VersionedRoot(spark, dest).current()
+    export.csv_round_trip(Store(spark, f"{data_root}/sf0.001"), dest)
+    assert VersionedRoot(spark, dest).current() != first
+
+
 def test_partitioned_store_reads_back_exactly(spark, data_root):
     from pyspark.sql import functions as F
 

@@ -15,6 +15,11 @@ from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 from cartwheel.operators import reference_sql
 
 
+def hidden(path):
+    """The name under which streams do not see the file yet."""
+    return os.path.join(os.path.dirname(path), "." + os.path.basename(path))
+
+
 def write_chunks(folder, table, order_by, chunks, out):
     """Split a stored table, in arrival order, into numbered Parquet files under ``out``."""
     os.makedirs(out, exist_ok=True)
@@ -26,7 +31,7 @@ def write_chunks(folder, table, order_by, chunks, out):
         path = os.path.join(out, f"part-{i:03d}.parquet")
         con.execute(f"COPY (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY {order_by}) AS _rn FROM "
                     f"'{folder}/{table}.parquet') WHERE _rn > {i * size} AND _rn <= {(i + 1) * size} "
-                    f"ORDER BY _rn) TO '{path}.tmp' (FORMAT PARQUET)")
+                    f"ORDER BY _rn) TO '{hidden(path)}' (FORMAT PARQUET)")
         paths.append(path)
     return paths
 
@@ -34,8 +39,8 @@ def write_chunks(folder, table, order_by, chunks, out):
 def reveal(paths, upto, folder):
     """Make the first ``upto`` chunk files visible to the stream (an atomic rename per file)."""
     for p in paths[:upto]:
-        if os.path.exists(p + ".tmp"):
-            os.rename(p + ".tmp", p)
+        if os.path.exists(hidden(p)):
+            os.rename(hidden(p), p)
 
 
 @pytest.fixture()
