@@ -41,21 +41,26 @@ def bounded_sample(df: DataFrame, rows: int, *by: str, key: str | None = None, c
 
 
 def with_running_total(df: DataFrame, keys: list[str], order: list[str], value: str, total: str,
-                       seed: int = 0) -> DataFrame:
+                       seed: int = 0, per_key: DataFrame | None = None) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the rows before this one in its key's shuffled order.
 
     The order within a key is a seeded hash of the ``order`` columns, so a
     running count or sum needs no single task per key: rows are dealt into
     hash ranges, each range is summed, the few range sums are accumulated, and
     only the rows of one range are ordered together.  The number of ranges
-    follows the number of rows.  Keys must not be null.
+    follows the number of rows.  Keys must not be null.  The columns of ``per_key``,
+    which has a row for each key, are added as well; they come with the range
+    sums, so that a key with many rows is not joined in one task.
     """
     ranges = max(1, math.ceil(df.count() / RUNNING_ROWS))
     dealt = df.withColumn("_at", hash_share(*order, seed=seed)).withColumn("_range", F.floor(F.col("_at") * ranges))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(*keys, "_range").agg(F.sum(value).alias("_sum")) \
         .withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")
+    added = [] if per_key is None else [c for c in per_key.columns if c not in keys]
+    if per_key is not None:
+        starts = starts.join(per_key, keys)
     inside = Window.partitionBy(*keys, "_range").orderBy("_at", *order, value).rowsBetween(Window.unboundedPreceding, -1)
     local = dealt.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return local.join(starts, [*keys, "_range"]) \
-        .select(*df.columns, (F.col("_local") + F.col("_start")).alias(total))
+        .select(*df.columns, (F.col("_local") + F.col("_start")).alias(total), *added)

@@ -85,8 +85,8 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     plan = totals.join(given, names, "left").select(
         *names, F.floor(F.coalesce("given", F.lit(0.0)) / F.col("total")).alias("_whole"),
         F.coalesce("given", F.lit(0.0)).alias("_given"), "total")
-    ordered = with_running_total(rows, names, [id_col], "tokens", "_before", seed)
+    ordered = with_running_total(rows, names, [id_col], "tokens", "_before", seed, per_key=plan)
     last = (F.col("_before") < F.floor(F.col("_given") - F.col("_whole") * F.col("total"))) & (F.col("_whole") < max_epochs)
     taken = F.when(F.col("tokens") > 0, F.coalesce("_whole", F.lit(0)) + F.coalesce(last.cast("int"), F.lit(0))).otherwise(0)
-    return ordered.join(plan, names).select(
+    return ordered.select(
         id_col, *[F.col(n).alias(k) for n, k in zip(names, levels)], "tokens", taken.cast("int").alias("epochs"))
