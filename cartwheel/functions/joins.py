@@ -26,16 +26,20 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import in_list, lookup
 
-HOT_SUPPORT = 0.001  # a key on at least 0.1% of rows is treated as hot
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> dict:
-    """The values of ``key`` held by at least ``support`` of ``df``'s rows, with their shares."""
+def hot_share(df: DataFrame) -> float:
+    """The share of rows from which a key is hot: half of what a shuffle partition holds on average."""
+    return 0.5 / max(2, salt_buckets(df))
+
+
+def hot_keys(df: DataFrame, key: str, support: float | None = None) -> dict:
+    """The values of ``key`` held by at least ``support`` (see ``hot_share``) of ``df``'s rows, with their shares."""
     return hot_values(df, [key], support)[key]
 
 
-def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) -> dict[str, dict]:
+def hot_values(df: DataFrame, keys: list[str], support: float | None = None) -> dict[str, dict]:
     """Heavy hitters of several columns with two passes over ``df``: ``{column: {value: share}}``.
 
     ``freqItems`` proposes at most ``1 / support`` candidates per column in one
@@ -44,6 +48,7 @@ def hot_values(df: DataFrame, keys: list[str], support: float = HOT_SUPPORT) ->
     returned, never more than ``1 / support`` per column, each with its exact
     share of the column's non-null rows.
     """
+    support = support or hot_share(df)
     row = df.select(*keys).stat.freqItems(keys, support).first()
     candidates = {k: [v for v in (row[f"{k}_freqItems"] if row else []) if v is not None] for k in keys}
     if not any(candidates.values()):

@@ -166,7 +166,7 @@ def rating_trend_monthly(store: Store) -> DataFrame:
 
 def price_change_history(store: Store) -> DataFrame:
     """Every price charged for a product: its lines, first and last use, and its discount on the list price."""
-    lines = order_lines(store, "order_id", "product_id", "unit_price") \
+    lines = order_lines(store, "order_id", "product_id", "unit_price", by_order=False) \
         .filter(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
     dated = salted_join(lines, all_orders(store, "order_date"), "order_id", "left", hot=store.hot("order_items", "order_id"))
     used = dated.groupBy("product_id", "unit_price").agg(

@@ -32,11 +32,21 @@ def all_orders(store: Store, *cols: str) -> DataFrame:
     return unique(store.orders.select("order_id", *[c for c in cols if c != "order_id"]), "order_id")
 
 
-def order_lines(store: Store, *cols: str, amount: bool = False) -> DataFrame:
-    """Distinct order lines, optionally with the exact line ``amount``."""
+def order_lines(store: Store, *cols: str, amount: bool = False, by_order: bool = True) -> DataFrame:
+    """Distinct order lines, optionally with the exact line ``amount``.
+
+    With ``by_order``, lines with an ``order_id`` are moved to their order's task
+    once; copies are dropped there, and a join or sum by order needs no second
+    shuffle.  Leave it off where lines without an order are kept, as these
+    would meet in one task.  If an order has too many lines for one task,
+    lines are dealt by all their columns instead.
+    """
     base = [c for c in cols if c != "order_item_id"]
     src = ["quantity", "unit_price"] if amount else []
-    lines = unique(store.items.select("order_item_id", *sorted(set(base + src))), "order_item_id")
+    rows = store.items.select("order_item_id", *sorted(set(base + src)))
+    if by_order and "order_id" in base and not store.hot("order_items", "order_id"):
+        rows = rows.filter(F.col("order_id").isNotNull()).repartition("order_id")
+    lines = unique(rows, "order_item_id")
     if amount:
         lines = lines.withColumn("amount", line_amount())
     return lines.select("order_item_id", *base, *(["amount"] if amount else []))

@@ -182,7 +182,7 @@ def sales_fact_table(store: Store) -> DataFrame:
         tidy("shipping_country").alias("shipping_country"))
     orders = salted_join(orders, buyers, "customer_id", "left")
     products = catalog(store, "category", "cost").withColumn("category", F.lower(tidy("category")))
-    lines = order_lines(store, "order_id", "product_id", "quantity", "unit_price")
+    lines = order_lines(store, "order_id", "product_id", "quantity", "unit_price", by_order=False)
     lines = salted_join(lines, orders, "order_id", "left", hot=store.hot("order_items", "order_id"))
     lines = salted_join(lines, products, "product_id", "left", hot=store.hot("order_items", "product_id"))
     return lines.select(

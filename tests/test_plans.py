@@ -74,3 +74,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(jobs.top_categories(spark, f"{data_root}/sf0.01"))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas == ["ReadSchema: struct<product_id:bigint,category:string>"]
+
+
+@pytest.mark.parametrize("name", ["monthly_category_revenue", "category_yoy_growth", "product_return_rate", "mismatched_orders"])
+def test_order_lines_are_shuffled_once(spark, data_root, name):
+    """Between the scan of order_items and the first join or sum by order there is one exchange, by order_id."""
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.1"))
+    moved = [line for line in text.splitlines() if "hashpartitioning(" in line and "order_item_id#" in line]
+    assert not moved, moved
+    assert "REPARTITION_BY_COL" in text
