@@ -83,18 +83,9 @@ def test_pagerank_matches_power_iteration(spark, data_root, scale):
 
 def test_components_on_long_paths_and_stars(spark):
     """Small made-up graphs: a long path, a star and a separate pair."""
-    from cartwheel.operators.baskets import _large_star, _small_star, _undirected
-    from pyspark.sql import functions as F
+    from cartwheel.functions.graphs import components
     pairs = [(i, i + 1) for i in range(100, 140)] + [(7, j) for j in range(200, 230)] + [(9, 8)]
-    edges = _undirected(spark.createDataFrame(pairs, "u long, v long")).checkpoint(eager=True)
-    rounds = 0
-    for rounds in range(1, 30):
-        nxt = _small_star(_large_star(edges).checkpoint(eager=True)).checkpoint(eager=True)
-        same = nxt.exceptAll(edges).count() == 0 and edges.exceptAll(nxt).count() == 0
-        edges = nxt
-        if same:
-            break
-    assert rounds < 15
-    got = {r.u: r.c for r in edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("c")).collect()}
+    found = components(spark.createDataFrame(pairs, "u long, v long"), max_rounds=14)  # raises if it takes more
+    got = {r.u: r.component_id for r in found.collect()}
     want = components_by_union_find(pairs)
     assert got == {k: v[0] for k, v in want.items()}
