@@ -24,7 +24,7 @@ _CREDENTIAL = r"(?<!\p{L})(?i:password|passwd|secret|token|api[_-]?key|access[_-
 _NAME = r"\p{Lu}\p{Ll}+"
 _START = r"(?<![\p{L}\p{N}._%+@-])"
 PATTERN = "|".join((
-    _CREDENTIAL + r"[A-Za-z0-9+/_.~-]{8,}",
+    _CREDENTIAL + r"(?=[+/_.~-]*[A-Za-z0-9])[A-Za-z0-9+/_.~-]{8,}",  # a blank to fill in, as ________, is none
     _START + r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",  # IP address
     r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d-])",  # card number
@@ -36,6 +36,8 @@ PATTERN = "|".join((
 #: What any entity holds; texts without it are not searched further.
 HINT = rf"[0-9@]|[=:]\s{{0,3}}[\"']?[A-Za-z0-9+/_.~-]{{8}}|{_TITLE}"
 
+SAME_LENGTH = 5  # draws after which a surrogate gets longer than the real value
+
 LATIN = [c + v for c in "bdfgklmnprstvz" for v in "aeio"]
 CYRILLIC = [c + v for c in "бвгдзклмнпрстф" for v in "аеио"]
 
@@ -90,13 +92,19 @@ def _with_check_digit(number: Column) -> Column:
 
 
 def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
-    """The made-up value for an entity; ``attempt`` above 0 gives others."""
+    """The made-up value for an entity; ``attempt`` above 0 gives others.
+
+    Above ``SAME_LENGTH`` each attempt is a character longer than the one before,
+    so a format with few values never runs out; an IP address becomes one of version 6.
+    """
+    longer = F.greatest(attempt - SAME_LENGTH, F.lit(0))
     noise = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, core, attempt.cast("string")), 256)
     digits = F.translate(noise, "abcdef", "183604")
     hex_letters, letters = F.translate(noise, "0123456789", "abcdefabce"), F.translate(noise, "0123456789", "ghklmnprst")
-    number = F.concat(F.substr(core, F.lit(1), F.lit(1)), F.substr(digits, F.lit(1), F.length(core) - 1))
+    number = F.concat(F.substr(core, F.lit(1), F.lit(1)), F.substr(digits, F.lit(1), F.length(core) - 1 + longer))
     octets = F.concat_ws(".", *[(F.pmod(F.conv(F.substring(noise, i, 4), 16, 10).cast("int"), F.lit(254)) + 1).cast("string")
                                 for i in (1, 5, 9, 13)])
+    address = F.when(longer > 0, F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, i, 4) for i in range(1, 25, 4)])).otherwise(octets)
     sounds = F.when(core.rlike(r"\p{IsCyrillic}"), F.lit(CYRILLIC)).otherwise(F.lit(LATIN))
     name = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(
         sounds, F.pmod(F.conv(F.substr(noise, i * 3 + 1, F.lit(3)), 16, 10).cast("int"), F.lit(len(LATIN))) + 1)), ""))
@@ -104,18 +112,19 @@ def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
     ending = F.when(kind == "female", F.when(cyrillic, "на").otherwise("na")) \
         .when(kind == "male", F.when(cyrillic, "н").otherwise("n")).when(kind == "surname", F.when(cyrillic, "р").otherwise("r")).otherwise("")
     return F.when(kind == "email", F.concat(_in_shape(F.substring_index(core, "@", 1), digits, letters), F.lit("@"),
-                                            F.substring(letters, 40, 10), F.lit(".example.org"))) \
-        .when(kind == "credential", _in_shape(core, digits, hex_letters)).when(kind == "ip", octets) \
+                                            F.substr(letters, F.lit(40), longer + 10), F.lit(".example.org"))) \
+        .when(kind == "credential", F.concat(_in_shape(core, digits, hex_letters), F.substr(F.reverse(hex_letters), F.lit(1), longer))) \
+        .when(kind == "ip", address) \
         .when(kind == "card", _with_check_digit(number)).when(kind == "number", number).otherwise(F.concat(name, ending))
 
 
 def _render(mention: Column, values: Column) -> Column:
     """The surrogate values written as the mention was: its grouping of digits, its title, what named the credential."""
     value = values[0]
-    # The i-th digit of the mention becomes the i-th digit of the value.
+    # The i-th digit of the mention becomes the i-th digit of the value; digits that a longer value has left follow the last.
     grouped = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")), lambda s, c: F.when(
         c.rlike("[0-9]"), F.struct(F.concat(s["out"], F.substr(value, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")))
-        .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: s["out"])
+        .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: F.concat(s["out"], F.substr(value, s["next"])))
     return F.when(mention.rlike("^" + _CREDENTIAL), F.concat(F.regexp_extract(mention, "^" + _CREDENTIAL, 0), value)) \
         .when(mention.contains("@") | mention.rlike(r"^\d+(\.\d+){3}$"), value).when(mention.rlike(r"^[\d(+]"), grouped) \
         .otherwise(F.concat(F.regexp_extract(mention, f"^{_TITLE}", 0), F.array_join(values, " ")))
@@ -135,8 +144,6 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
         taken = real if settled is None else real.unionByName(settled.select("kind", "value"))
         won = drawn.join(taken, ["kind", "value"], "left_anti").groupBy("kind", "value").agg(F.min("core").alias("core")) \
             .withColumn("attempt", F.lit(attempt)).checkpoint()
-        if attempt > 100:
-            raise ValueError("an entity's format leaves fewer different values than there are entities")
         waiting = waiting.join(won, ["kind", "core"], "left_anti").checkpoint()
         settled = won if settled is None else settled.unionByName(won)
         attempt += 1

@@ -116,6 +116,16 @@ def test_surrogates_stay_distinct(spark):
     assert other and len(set(values)) == 800 and not set(values) & {r["core"] for r in first}
 
 
+def test_surrogates_where_a_format_runs_out(spark):
+    # The form line and the passwords are made up for the test; the latter use up all letters that surrogates have.
+    texts = ["Password: ________", *[f"Password: _______{c}" for c in "abcdef"]]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    assert new[0] == texts[0] and len(set(new)) == len(texts) and not set(new[1:]) & set(texts)
+    ip = spark.range(1).select(surrogates.surrogate(F.lit("ip"), F.lit("10.20.30.40"), "key", F.lit(20))).first()[0]
+    assert re.fullmatch(r"2001:db8(:[0-9a-f]{4}){6}", ip)
+
+
 def restated_simhash(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
