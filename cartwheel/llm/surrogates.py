@@ -1,7 +1,7 @@
 """Replacing personal data by keyed surrogates, with DataFrame functions only.
 
 E-mail addresses, phone and card numbers, IP addresses, credentials and titled
-names are found by one pattern.  Each gets a made-up value of its own kind: as
+names are found by one pattern, and names also where they return without a title.  Each gets a made-up value of its own kind: as
 many digits in the same grouping, an address for an address, a name of the
 same gender and script for a name.  The value follows from a secret key and
 the entity alone, so every mention of an entity gets the same one in every
@@ -19,9 +19,13 @@ MALE = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господ
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "г-жа", "госпожа")
 NEUTRAL = ("Dr", "Prof")
 
-_TITLE = rf"(?<!\p{{L}})(?:{'|'.join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))})\.? "
+_TITLES = rf"(?:{'|'.join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))})\.? "
+_TITLE = rf"(?<!\p{{L}})(?:{_TITLES})+"
 _CREDENTIAL = r"(?<!\p{L})(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
-_NAME = r"\p{Lu}\p{Ll}+"
+# A word of a name, as Smith, McDonald or O'Brien, without the ending of Smith's; single letters are none.
+_WORD = r"(?=\p{Lu}['’]?[\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]*+(?:['’](?:\p{Lu}|(?!(?:ll|ve|re)(?!\p{L}))\p{Ll}{2})[\p{L}\p{M}]*+)*+"
+_PARTICLE = r"(?:(?:van(?: de[rn]?)?|von(?: de[rnm])?|de(?: la| los| las)?|del|della|di|da|dos|du|bin|ibn|al|el) )?"
+_PART = rf"(?!{_TITLES}){_PARTICLE}(?:(?:\p{{Lu}}\.)+|\p{{Lu}}(?![\p{{L}}\p{{M}}'’])|(?:\p{{Ll}}{{1,3}}['’]?)?{_WORD})"
 _START = r"(?<![\p{L}\p{N}._%+@-])"
 PATTERN = "|".join((
     _CREDENTIAL + r"(?=[+/_.~-]*[A-Za-z0-9])[A-Za-z0-9+/_.~-]{8,}",  # a blank to fill in, as ________, is none
@@ -31,8 +35,10 @@ PATTERN = "|".join((
     r"(?<![\d.,+])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)",
     r"(?<![\d.,-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])",  # phone number without country code
     r"(?<![\d.,-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
-    _TITLE + _NAME + f"(?: {_NAME})?",
+    _TITLE + _PART + f"(?:[ -]{_PART})*+",
 ))
+#: Also finds every word that could be part of a name, for texts in which names are known.
+WITH_WORDS = rf"{PATTERN}|{_WORD}(?![\p{{L}}\p{{N}}._%+-]*+@)"
 #: What any entity holds; texts without it are not searched further.
 HINT = rf"[0-9@]|[=:]\s{{0,3}}[\"']?[A-Za-z0-9+/_.~-]{{8}}|{_TITLE}"
 
@@ -57,12 +63,13 @@ def entities(mention: Column) -> Column:
 
     Digits alone identify a number and lower case an address.  The parts of a
     name count one by one, so a surname alone and with a first name agree.
+    Initials and particles, as in J. van Dyke, are no parts.
     """
     def one(kind: str, core: Column) -> Column:
         return F.array(F.struct(F.lit(kind).alias("kind"), core.alias("core")))
 
     digits = F.regexp_replace(mention, r"\D", "")
-    names = F.split(F.regexp_replace(mention, f"^{_TITLE}", ""), " ")
+    names = F.regexp_extract_all(F.regexp_replace(mention, f"^{_TITLE}", ""), F.lit(_WORD), F.lit(0))
     gender = F.when(_starts_with(mention, MALE), "male").when(_starts_with(mention, FEMALE), "female").otherwise("given")
     parts = F.transform(names, lambda n, i: F.struct(
         F.when(i == F.size(names) - 1, "surname").otherwise(gender).alias("kind"), n.alias("core")))
@@ -120,14 +127,17 @@ def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
 
 def _render(mention: Column, values: Column) -> Column:
     """The surrogate values written as the mention was: its grouping of digits, its title, what named the credential."""
-    value = values[0]
+    value = F.get(values, F.lit(0))
+    between = F.split(F.regexp_replace(mention, f"^{_TITLE}", ""), _WORD, -1)
+    name = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size(values)), values, lambda a, b: F.concat(a, b)), ""), F.element_at(between, -1))
     # The i-th digit of the mention becomes the i-th digit of the value; digits that a longer value has left follow the last.
     grouped = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")), lambda s, c: F.when(
         c.rlike("[0-9]"), F.struct(F.concat(s["out"], F.substr(value, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: F.concat(s["out"], F.substr(value, s["next"])))
-    return F.when(mention.rlike("^" + _CREDENTIAL), F.concat(F.regexp_extract(mention, "^" + _CREDENTIAL, 0), value)) \
+    return F.when(F.size(values) == 0, mention) \
+        .when(mention.rlike("^" + _CREDENTIAL), F.concat(F.regexp_extract(mention, "^" + _CREDENTIAL, 0), value)) \
         .when(mention.contains("@") | mention.rlike(r"^\d+(\.\d+){3}$"), value).when(mention.rlike(r"^[\d(+]"), grouped) \
-        .otherwise(F.concat(F.regexp_extract(mention, f"^{_TITLE}", 0), F.array_join(values, " ")))
+        .otherwise(F.concat(F.regexp_extract(mention, f"^{_TITLE}", 0), name))
 
 
 def redrawn(found: DataFrame, key: str) -> DataFrame:
@@ -153,13 +163,17 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """``docs`` with surrogates for all entities in ``text``, and nothing else changed.
 
+    A name is known by its title: all capitalised words after it.  Each of them is then
+    replaced wherever it stands in the same text, with or without a title.
     ``count`` names a column to add with the number of replaced mentions.
     Null and empty texts stay as they are.
     """
     found = docs.select(F.explode(mentions(text)).alias("m")).distinct() \
         .select(F.explode(entities(F.col("m"))).alias("e")).select("e.kind", "e.core").distinct().checkpoint()
     other = redrawn(found, key).checkpoint()
-    marked = docs.withColumn("_mentions", mentions(text))
+    titled = F.filter(mentions(text), lambda m: m.rlike(f"^{_TITLE}"))
+    marked = docs.withColumn("_names", F.when(F.col(text).rlike(_TITLE), F.flatten(F.transform(titled, entities)))) \
+        .withColumn("_mentions", F.when(F.size("_names") > 0, F.regexp_extract_all(text, F.lit(WITH_WORDS), F.lit(0))).otherwise(mentions(text)))
     if other.isEmpty():
         marked = marked.withColumn("_other", F.lit(None).cast("map<string,string>"))
     else:  # texts that mention one of these carry their values
@@ -169,14 +183,20 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
             F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "core"), "value"))).alias("_other")).checkpoint()
         marked = marked.withColumn("_text", F.xxhash64(text)).join(values, "_text", "left").drop("_text")
 
+    def meant(mention: Column) -> Column:
+        """The entities of a mention; a word alone is one only if the text has it in a name."""
+        known = F.get("_names", (F.array_position("_names.core", mention) - 1).cast("int"))
+        return F.when(~mention.rlike(f"^{_WORD}$"), entities(mention)).when(known.isNotNull(), F.array(known)) \
+            .otherwise(F.array().cast("array<struct<kind:string,core:string>>"))
+
     def written(mention: Column) -> Column:
-        return _render(mention, F.transform(entities(mention), lambda e: F.coalesce(
+        return _render(mention, F.transform(meant(mention), lambda e: F.coalesce(
             F.col("_other")[F.concat_ws(":", e["kind"], e["core"])], surrogate(e["kind"], e["core"], key, F.lit(0)))))
 
-    between = F.split(F.col(text), PATTERN, -1)
+    between = F.when(F.size("_names") > 0, F.split(text, WITH_WORDS, -1)).otherwise(F.split(text, PATTERN, -1))
     new = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size("_mentions")), F.transform("_mentions", written), lambda a, b: F.concat(a, b)), ""),
                    F.element_at(between, -1))
     replaced = marked.withColumn(text, F.when(F.size("_mentions") > 0, new).otherwise(F.col(text)))
     if count:
-        replaced = replaced.withColumn(count, F.size("_mentions").cast("long"))
+        replaced = replaced.withColumn(count, F.size(F.filter("_mentions", lambda m: F.size(meant(m)) > 0)).cast("long"))
     return replaced.select(*docs.columns, *([count] if count else []))

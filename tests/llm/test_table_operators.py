@@ -116,6 +116,24 @@ def test_surrogates_stay_distinct(spark):
     assert other and len(set(values)) == 800 and not set(values) & {r["core"] for r in first}
 
 
+def test_names_are_replaced_whole_and_wherever_they_return(spark):
+    # All of these people are made up for the test.
+    texts = ["Mr John Smith came. Smith said: John's here, Paul.", "Dr Mary Anne Smith-Jones met Mr McDonald and Jones.", "Herr Dr. Berg, Mrs O'Brien's son; O'Brien@mail.example.com",
+             "Mr J. van Dyke and Monsieur d'Estaing. Dyke left Estaing", "Smith and John are not known here"]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key", count="n").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    assert [r["n"] for r in rows] == [3, 3, 3, 4, 0] and new[4] == texts[4]
+    assert not re.search("Smith|John|Mary|Anne|Jones|Donald|Berg|Brien|Dyke|Estaing", " ".join(new[:4]))
+    name = r"([A-Z][a-z]+)"
+    a = re.fullmatch(rf"Mr {name} {name} came\. {name} said: {name}'s here, Paul\.", new[0])
+    assert a and a[1] == a[4] and a[2] == a[3]
+    b = re.fullmatch(rf"Dr {name} {name} {name}-{name} met Mr {name} and {name}\.", new[1])
+    assert b and b[4] == b[6]
+    assert re.fullmatch(rf"Herr Dr\. {name}, Mrs {name}'s son; .*@.*", new[2])
+    c = re.fullmatch(rf"Mr J\. van {name} and Monsieur d'{name}\. {name} left {name}", new[3])
+    assert c and c[1] == c[3] and c[2] == c[4]
+
+
 def test_surrogates_where_a_format_runs_out(spark):
     # The form line and the passwords are made up for the test; the latter use up all letters that surrogates have.
     texts = ["Password: ________", *[f"Password: _______{c}" for c in "abcdef"]]
