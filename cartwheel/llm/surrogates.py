@@ -26,6 +26,7 @@ _CREDENTIAL = r"(?<!\p{L})(?i:password|passwd|secret|token|api[_-]?key|access[_-
 _WORD = r"(?=\p{Lu}['’]?[\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]*+(?:['’](?:\p{Lu}|(?!(?:ll|ve|re)(?!\p{L}))\p{Ll}{2})[\p{L}\p{M}]*+)*+"
 _PARTICLE = r"(?:(?:van(?: de[rn]?)?|von(?: de[rnm])?|de(?: la| los| las)?|del|della|di|da|dos|du|bin|ibn|al|el) )?"
 _PART = rf"(?!{_TITLES}){_PARTICLE}(?:(?:\p{{Lu}}\.)+|\p{{Lu}}(?![\p{{L}}\p{{M}}'’])|(?:\p{{Ll}}{{1,3}}['’]?)?{_WORD})"
+_DATE = r"\d\d[./-]\d\d[./-](?:(?:19|20)\d\d(?!\d)|\d\d(?![./-]?\d))|\d\d \d\d (?:19|20)\d\d(?!\d)"
 _START = r"(?<![\p{L}\p{N}._%+@-])"
 PATTERN = "|".join((
     _CREDENTIAL + r"(?=[+/_.~-]*[A-Za-z0-9])[A-Za-z0-9+/_.~-]{8,}",  # a blank to fill in, as ________, is none
@@ -33,7 +34,9 @@ PATTERN = "|".join((
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",  # IP address
     r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d-])",  # card number
     r"(?<![\d.,+])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)",
-    r"(?<![\d.,-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])",  # phone number without country code
+    # Phone numbers without +: 555 123 4567 with or without a leading 1, and national ones with a leading 0, which dates can have too.
+    r"(?<![\d.,-])(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    rf"(?<![\d.,+/:-])(?!{_DATE})\(?0{{1,2}}[1-9](?:(?:\) ?| ?[/-] ?|[ .])?\d){{7,11}}(?!\d)",
     r"(?<![\d.,-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
     _TITLE + _PART + f"(?:[ -]{_PART})*+",
 ))

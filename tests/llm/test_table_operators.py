@@ -134,6 +134,16 @@ def test_names_are_replaced_whole_and_wherever_they_return(spark):
     assert c and c[1] == c[3] and c[2] == c[4]
 
 
+def test_phone_numbers_without_country_code(spark):
+    # All of these numbers are made up for the test.
+    phones = ["555-123-4567", "555.123.4567", "(555) 123-4567", "555 123 4567", "1-555-123-4567", "1 (555) 123-4567", "030 1234567", "(030) 1234567",
+              "030/1234567", "01 23 45 67 89", "01.23.45.67.89", "0171-1234567", "0612345678"]
+    others = ["01.02.2024 10:00", "05/06/2023", "01 02 2024 10", "0.123456789", "2024-05-06 07:08", "09.30 12.15"]
+    docs = spark.createDataFrame([(i, f"at {t}, then") for i, t in enumerate(phones + others)], DOCS)
+    found = [r[0] for r in docs.orderBy("doc_id").select(surrogates.mentions("text")).collect()]
+    assert found == [[p] for p in phones] + [[]] * len(others)
+
+
 def test_surrogates_where_a_format_runs_out(spark):
     # The form line and the passwords are made up for the test; the latter use up all letters that surrogates have.
     texts = ["Password: ________", *[f"Password: _______{c}" for c in "abcdef"]]
