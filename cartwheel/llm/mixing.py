@@ -62,13 +62,14 @@ def leaf_budgets(supplies: DataFrame, levels: list[str], weights: Mapping[str, M
     return parents.select(*levels, F.col("budget").alias("given"))
 
 
-def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]], *, share: float = 0.5,
+def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]], *, share: float | None = 0.5,
         max_epochs: int = 1, seed: int = 0, tokens: Column | None = None, id_col: str = "doc_id") -> DataFrame:
     """How often each document is taken: ``id_col``, the levels' values, ``tokens`` and ``epochs``.
 
     ``levels`` names the tree's levels from the root down, each with its column
     expression; null values form a branch ``unknown``.  The budget is ``share``
-    of all tokens.  A leaf supplies its tokens at most ``max_epochs`` times.
+    of all tokens; without a share it is what lets every leaf with weight be read
+    at least once and the others as often as their weights ask.  A leaf supplies its tokens at most ``max_epochs`` times.
     In its last epoch a leaf takes documents in seeded order as long as they
     begin within its budget, so it exceeds its budget by less than one
     document.  Documents that are not reached, or have no tokens, have 0
@@ -80,8 +81,14 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
                        *[F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for n, c in zip(names, levels.values())]).checkpoint()
     totals = rows.groupBy(*names).agg(F.sum("tokens").alias("total"))
     supplies = totals.withColumn("supply", F.col("total") * max_epochs)
-    budget = (rows.agg(F.sum("tokens")).first()[0] or 0) * share
-    given = leaf_budgets(supplies, names, {n: weights.get(k, {}) for n, k in zip(names, levels)}, budget)
+    named = {n: weights.get(k, {}) for n, k in zip(names, levels)}
+    if share is None:
+        endless = totals.filter("total > 0").withColumn("supply", F.lit(1e30))
+        asked = leaf_budgets(endless, names, named, 1.0).join(totals, names)  # each leaf's part of any budget
+        budget = (asked.agg(F.max(F.col("total") / F.col("given"))).first()[0] or 0) * (1 + 1e-9)  # rounding must not cost a document
+    else:
+        budget = (rows.agg(F.sum("tokens")).first()[0] or 0) * share
+    given = leaf_budgets(supplies, names, named, budget)
     plan = totals.join(given, names, "left").select(
         *names, F.floor(F.coalesce("given", F.lit(0.0)) / F.col("total")).alias("_whole"),
         F.coalesce("given", F.lit(0.0)).alias("_given"), "total")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm import bpe, jobs, language_id, mixing, simhash, surrogates
 from cartwheel.session import run_folder
 
+MOST_EPOCHS = 100  # a source of a few documents is not repeated without end
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told; a missing ``lang`` is filled in."""
@@ -32,10 +34,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that fill half of the corpus's tokens to the target weights, each at most once."""
-    taken = mixing.mix(docs, {"domain": jobs.domain_of(), "lang": F.col("lang"), "source": F.col("source")}, jobs.LANGUAGE_WEIGHTS)
-    left_out = taken.filter("epochs = 0").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+    """Add ``epochs``: how often each document is read, so that the corpus has the target weights and none with weight is left out."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # different texts can share an id
+    levels = {"domain": jobs.domain_of(), "lang": F.col("lang"), "source": F.col("source")}
+    taken = mixing.mix(rows, levels, jobs.LANGUAGE_WEIGHTS, share=None, max_epochs=MOST_EPOCHS, id_col="_row")
+    epochs = taken.filter("epochs > 0").groupBy("_row").agg(F.max("epochs").alias("epochs"))
+    return rows.drop("epochs").join(epochs, "_row").drop("_row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartwheel.llm import common, mixing, sharding, simhash, surrogates, topk_search
 from cartwheel.llm.token_totals import TokenTotals
 from cartwheel.session import run_folder
@@ -54,6 +55,15 @@ def test_mixture_fills_each_leaf_in_epochs(spark):
     assert mixing.mix(docs.limit(0), levels, {}).collect() == []
 
 
+def test_mixed_corpus_keeps_all_documents(spark):
+    rows = [(i, f"one two three four {i}", "en" if i < 10 else "xx", "s") for i in range(50)] + [(20, "another text of five", "xx", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(tuple(r)[:4] for r in mixed) == sorted(rows)
+    tokens = {lang: sum(len(r["text"].split()) * r["epochs"] for r in mixed if r["lang"] == lang) for lang in ("en", "xx")}
+    assert abs(tokens["en"] - 4 * tokens["xx"]) < 50 and {r["epochs"] for r in mixed if r["lang"] == "xx"} == {1}
+
+
 def test_running_total_covers_every_row_once(spark, monkeypatch):
     monkeypatch.setattr(common, "RUNNING_ROWS", 10)
     rows = spark.range(500).select("id", (F.col("id") % 2).alias("k"), (F.col("id") % 5).alias("v"))
