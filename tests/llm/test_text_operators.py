@@ -115,6 +115,7 @@ def test_toxicity_of_held_out_rows(spark, data_root):
     scored = jobs.toxicity_scores(spark, f"{data_root}/sf0.1").filter("held_out").join(labels, "doc_id")
     counts = {(r["toxic"], r["predicted"]): r["count"] for r in scored.groupBy("toxic", "predicted").count().collect()}
     assert counts[(1, 1)] > 0.9 * sum(n for (_, p), n in counts.items() if p) and counts.get((0, 1), 0) < 0.02 * counts[(0, 0)]
+    assert counts[(1, 1)] > 0.8 * sum(n for (toxic, _), n in counts.items() if toxic == 1)
 
 
 def test_toxicity_features_of_odd_texts(spark):
