@@ -180,11 +180,11 @@ def clean_orders(store: Store) -> DataFrame:
     orders = all_orders(store, "customer_id", "order_date", "status", "total_amount", "shipping_country")
     status = F.lower(tidy("status"))
     status = F.when(status.isin(*ORDER_STATUSES), status).otherwise(F.lit("unknown"))
-    tidy = orders.select("order_id", F.lower(tidy("customer_id")).alias("customer_id"), "order_date",
-                         status.alias("status"), "total_amount", tidy("shipping_country").alias("shipping_country"))
+    clean = orders.select("order_id", F.lower(tidy("customer_id")).alias("customer_id"), "order_date",
+                          status.alias("status"), "total_amount", tidy("shipping_country").alias("shipping_country"))
     usable = (F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
               & (F.col("status") != "unknown"))
-    return tidy.withColumn("usable", usable)
+    return clean.withColumn("usable", usable)
 
 
 def cost_above_price(store: Store) -> DataFrame:
