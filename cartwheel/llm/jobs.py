@@ -6,12 +6,16 @@ jobs ``labels.parquet`` (doc_id, quality, toxic) or ``embeddings.parquet`` (vec_
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, language_id, mixing, quality_rules, sharding, simhash, surrogates, topk_search, toxicity
+from cartwheel.llm import (bpe, collocations, language_id, mixing, page_text, prefix_tree, quality_rules, sharding, simhash, surrogates,
+                           topk_search, toxicity)
 from cartwheel.llm.common import bounded_sample, crc_of
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -113,3 +117,41 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest id of its group of near-duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", simhash.as_hex("fp").alias("fingerprint"), "component_id")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest-knit phrases of each language, of two to four words seen 30 times or more."""
+    return collocations.collocations(table(spark, folder, "documents")).withColumnRenamed("group", "lang")
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One digest for all parts of a sequence, which come one after another."""
+    sequence, first, digest = None, None, None
+    for batch in batches:
+        done = []
+        for name, ids in zip(batch["sequence"], batch["conv_ids"]):
+            if name != sequence:
+                if digest:
+                    done.append((first, digest.hexdigest()))
+                sequence, first, digest = name, int(ids[0]), hashlib.sha256()
+            else:
+                digest.update(b",")
+            digest.update(",".join(map(str, ids)).encode())
+        yield pd.DataFrame(done, columns=["ends_id", "ends_sha256"])
+    if digest:
+        yield pd.DataFrame([(first, digest.hexdigest())], columns=["ends_id", "ends_sha256"])
+
+
+def conversation_tree(conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix tree, each with a digest of the conversations that end there."""
+    nodes, endings = prefix_tree.prefix_tree(conversations)
+    digests = endings.repartition("sequence").sortWithinPartitions("sequence", "part") \
+        .mapInPandas(_digests, "ends_id long, ends_sha256 string")
+    none = F.lit(hashlib.sha256().hexdigest())
+    return nodes.join(digests, "ends_id", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none)).drop("ends_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = table(spark, folder, "pages").select("page_id", "url", page_text.extract_text("html").alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
