@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same for the faster standard library; it differs at characters of ``_unusual`` only.
 PLAIN_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 1_000_000  # distinct words whose ids a worker remembers before it starts afresh
+KEPT_BYTES = 64 << 20  # words and ids that a worker remembers, for all its vocabularies together
+ENTRY_BYTES = 200  # what a remembered word takes besides its letters and ids
 LONG_WORD = 64  # bytes from which a heap finds the next pair
 
 
@@ -99,7 +100,12 @@ def _unusual(text: str) -> bool:
 
 
 class WordIds(dict):
-    """Remembers the packed ids of words; a new word is encoded when it is first looked up."""
+    """Remembers the packed ids of words; a new word is encoded when it is first looked up.
+
+    All vocabularies of a worker share ``KEPT_BYTES``; beyond that everything is forgotten and learned again.
+    """
+
+    held = 0
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -115,13 +121,16 @@ class WordIds(dict):
         else:
             merged = merge_bytes(chunk.encode("utf-8"), self.ranks)
             ids = struct.pack(f"<{len(merged)}I", *merged)
+        WordIds.held += len(chunk) + len(ids) + ENTRY_BYTES
+        if WordIds.held > KEPT_BYTES:
+            for known in (self, *_KNOWN.values()):
+                known.clear()
+            WordIds.held = 0
         self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
         if _unusual(text):
             return b"".join([struct.pack(f"<{len(m)}I", *m) for w in self.careful(text)
                              if (m := merge_bytes(w.encode("utf-8"), self.ranks))])

@@ -65,7 +65,8 @@ class TokenTotals:
         """Commit a batch of changes (see ``signed``); False if it was committed before."""
         if not self.committed().filter(F.col("batch") == batch).isEmpty():
             return False
-        differences = signed(changes).checkpoint()
+        marker = self.spark.createDataFrame([(0, 0)], "docs long, tokens long")  # so that a batch without changes is committed too
+        differences = signed(changes).unionByName(marker, allowMissingColumns=True).checkpoint()
         differences.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex), "parts": F.lit(differences.count())}) \
             .write.mode("append").parquet(self.folder)
         return True
