@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MOST_KEYS = 10_000  # values for which a sample of each can be drawn
 RUNNING_ROWS = 20_000  # rows that one bucket of a running total holds on average
 
 
@@ -30,14 +31,18 @@ def bounded_sample(df: DataFrame, rows: int, *by: str, key: str | None = None, c
     wanted number, so the sample has the same expected size whatever the size
     of the table, and the same rows are chosen on every run.  All rows are kept
     where there are no more than ``rows``.  ``counted`` may give a narrower
-    frame to count.  Null keys are left out.
+    frame to count.  Null keys are left out; more than ``MOST_KEYS`` keys are an error.
     """
     share = hash_share(*by, seed=seed)
     counted = df if counted is None else counted
     if key is None:
         return df.filter(share < rows / max(1, counted.count()))
     rates = counted.filter(F.col(key).isNotNull()).groupBy(key).agg((F.lit(float(rows)) / F.count("*")).alias("_rate"))
-    return df.join(F.broadcast(rates.limit(10_000)), key).filter(share < F.col("_rate")).drop("_rate")
+    found = rates.limit(MOST_KEYS + 1).collect()
+    if len(found) > MOST_KEYS:
+        raise ValueError(f"{key} has more than {MOST_KEYS} values")
+    known = df.sparkSession.createDataFrame(found, rates.schema)
+    return df.join(F.broadcast(known), key).filter(share < F.col("_rate")).drop("_rate")
 
 
 def with_running_total(df: DataFrame, keys: list[str], order: list[str], value: str, total: str,

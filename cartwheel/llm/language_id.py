@@ -88,8 +88,9 @@ def predict_language(text: str | Column, model: LanguageModel) -> Column:
 
 
 def _classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], least: float) -> tuple[str, float, bool]:
-    content = plain_letters(text or "").encode("utf-8", "replace")
-    if not content or not compressors:
+    letters = plain_letters(text or "")
+    content = letters.encode("utf-8", "replace")
+    if not compressors or not any(map(str.isalpha, letters)):  # ½ and Ⅷ are numbers
         return UNDETERMINED, 0.0, False
     blocks = [content[i:i + BLOCK] for i in range(0, len(content), BLOCK)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in compressors.items())

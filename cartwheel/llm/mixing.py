@@ -48,15 +48,19 @@ def leaf_budgets(supplies: DataFrame, levels: list[str], weights: Mapping[str, M
     ``supplies`` has a row per leaf with its ``supply`` in tokens.  ``weights``
     maps a level to the weights of its values; a value without one weighs 1.
     """
+    def weight_of(level: str) -> Column:
+        named = weights.get(level, {})
+        known = F.create_map(*[F.lit(x) for kv in named.items() for x in kv])[F.col(level)] if named else F.lit(None)
+        return F.coalesce(known, F.lit(1.0)).cast("double")
+
+    for level in levels:  # a leaf below a value without weight cannot lend its supply to others
+        supplies = supplies.filter(weight_of(level) > 0)
     parents = supplies.sparkSession.createDataFrame([(float(budget),)], "budget double").withColumn("_root", F.lit(0))
     above = ["_root"]
     rooted = supplies.withColumn("_root", F.lit(0))
     for i, level in enumerate(levels):
         path = [*above, level]
-        named = weights.get(level, {})
-        weight = F.coalesce(F.create_map(*[F.lit(x) for kv in named.items() for x in kv])[F.col(level)], F.lit(1.0)) \
-            if named else F.lit(1.0)
-        nodes = rooted.groupBy(*path).agg(F.sum("supply").cast("double").alias("supply")).withColumn("weight", weight.cast("double"))
+        nodes = rooted.groupBy(*path).agg(F.sum("supply").cast("double").alias("supply")).withColumn("weight", weight_of(level))
         parents = split_budget(nodes.join(parents, above), above).select(*path, F.col("given").alias("budget"))
         above = path
     return parents.select(*levels, F.col("budget").alias("given"))

@@ -239,16 +239,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **parameters: int) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest id stays.
 
-    A repeated id keeps one of its rows.  Rows without an id cannot be told
-    apart from their copies, so all of them stay.
+    Documents are told apart by id and text, so unrelated texts that share an id
+    all stay, and of repeated rows one does.  Rows without an id all stay.
     """
-    found = near_duplicates(docs, id_col, text, **parameters).filter(F.col(id_col).isNotNull()) \
-        .groupBy(id_col).agg(F.min("component_id").alias("component_id"), F.count("*").alias("_rows")).checkpoint()
-    gone = found.filter((F.col(id_col) != F.col("component_id")) | (F.col("_rows") > 1)).select(id_col)
-    repeated = found.filter((F.col(id_col) == F.col("component_id")) & (F.col("_rows") > 1)).select(id_col)
-    kept = docs.join(gone, id_col, "left_anti")
+    own = "_document"
+    rows = docs.withColumn(own, F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col), F.xxhash64(text))))
+    found = near_duplicates(rows, own, text, **parameters).filter(F.col(own).isNotNull()) \
+        .groupBy(own).agg(F.min("component_id").alias("component_id"), F.count("*").alias("_rows")).checkpoint()
+    gone = found.filter((F.col(own) != F.col("component_id")) | (F.col("_rows") > 1)).select(own)
+    repeated = found.filter((F.col(own) == F.col("component_id")) & (F.col("_rows") > 1)).select(own)
+    kept = rows.join(gone, own, "left_anti")
     if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
+        kept = kept.unionByName(rows.join(repeated, own, "left_semi").dropDuplicates([own]))
     return kept.select(*docs.columns)
 
 

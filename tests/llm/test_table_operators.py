@@ -223,3 +223,18 @@ def test_totals_follow_changes_once(spark):
         {tuple(r) for r in totals.totals().collect()} == {("s", "en", "v2", 1, 7), (None, None, "v1", 1, 0)}
     with pytest.raises(Exception, match="unknown change"):
         totals.apply("3", batch(("upsert", "s", "en", "v1", 1, None, None)))
+    empty = batch(("insert", "s", "en", "v1", 1, None, None)).limit(0)
+    assert totals.apply("4", empty) and not totals.apply("4", load)
+
+
+def test_supply_without_weight_is_not_lent(spark):
+    supply = [("a", "x", 500), ("a", "y", 1000), ("b", "x", 900)]
+    given = mixing.leaf_budgets(spark.createDataFrame(supply, "top string, leaf string, supply long"), ["top", "leaf"], {"leaf": {"y": 0.0}}, 1000)
+    assert {(r["top"], r["leaf"]): round(r["given"]) for r in given.collect()} == {("a", "x"): 500, ("b", "x"): 500}
+
+
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    first, second = "one two three four five six seven", "alpha beta gamma delta epsilon zeta eta"
+    rows = [(1, first), (1, second), (2, second), (3, first), (3, first), (None, first)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, DOCS))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, second), (1, first), (None, first)]

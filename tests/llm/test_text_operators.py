@@ -26,7 +26,7 @@ def made_up_docs(n=200, seed=1):
 def test_language_of_unseen_texts(spark):
     docs = spark.createDataFrame(made_up_docs(), DOCS)
     model = language_id.fit_languages(docs.filter("doc_id < 100"))
-    odd = [(900, None, "en"), (901, "", None), (902, "12 ?!", "de"), (903, "THE AND OF WHICH WOULD " * 5000, None)]
+    odd = [(900, None, "en"), (901, "", None), (902, "12 ?! ½ ² ③ Ⅷ", "de"), (903, "THE AND OF WHICH WOULD " * 5000, None)]
     found = docs.filter("doc_id >= 100").union(spark.createDataFrame(odd, DOCS)).withColumn("score", F.lit("theirs")) \
         .select("doc_id", "lang", language_id.predict_language("text", model).alias("p")).collect()
     got = {r["doc_id"]: r["p"] for r in found}
@@ -133,3 +133,13 @@ def test_toxicity_features_of_odd_texts(spark):
 def test_rows_with_nulls_and_repeats(spark, data_root, job):
     assert os.path.isdir(f"{data_root}/odd")
     assert getattr(jobs, job)(spark, f"{data_root}/odd").count() == jobs.table(spark, f"{data_root}/odd", "documents").count()
+
+
+def test_little_memory_for_words_gives_the_same_ids(monkeypatch):
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b" a": 257, b"aba": 258}
+    texts = [" ".join(random.Random(i).choices(["ab", "aba", "b", "abab", "ä"], k=50)) + str(i) for i in range(50)]
+    whole = bpe.WordIds(ranks)
+    want = [whole.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 1000)
+    small = bpe.WordIds(ranks)
+    assert [small.encode(t) for t in texts] == want and len(small) <= 5
