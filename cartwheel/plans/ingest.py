@@ -8,6 +8,9 @@ failed or interrupted load leaves the previously published tables in place.
 
 ``ingest_dry_run`` runs the same reading and checks and writes nothing.
 
+``load_readable`` loads what can be read of a delivery and lists each refused
+field with its file and record, for the sender to mend.
+
 ``quarantine_ingest`` keeps every valid row instead: each key is accepted or
 rejected with the first reason that applies, parents before children, and the
 accepted rows and the quarantine are written as one version.
@@ -25,7 +28,7 @@ from pyspark.sql import types as T
 from cartwheel.functions.joins import salted_join
 from cartwheel.operators import quality, repair
 from cartwheel.schema import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS
-from cartwheel.sources.csv import conversion_failures, read_csv_text, typed
+from cartwheel.sources.csv import accepted, conversion_failures, read_csv_records, read_csv_text, refused_fields, typed
 from cartwheel.sources.tables import Store
 from cartwheel.sources.versions import VersionedRoot
 
@@ -106,6 +109,25 @@ def csv_ingest(spark: SparkSession, sources: dict[str, str], dest: str, toleranc
     return report
 
 
+def load_readable(spark: SparkSession, sources: dict[str, str], dest: str, multi_line: bool = True) -> DataFrame:
+    """Load the readable records of CSV ``sources`` (table name to path) and list every refused field.
+
+    Each source is parsed once, into the version's ``_records``.  The version
+    holds the typed tables and ``rejects``, which is returned: ``table_name``
+    and the columns of ``sources.csv.refused_fields``.
+    """
+    root = VersionedRoot(spark, dest)
+    version, rejects = root.new_version(), []
+    for t, path in sources.items():
+        read_csv_records(spark, path, SCHEMAS[t], multi_line).write.mode("errorifexists").parquet(f"{version}/_records/{t}")
+        records = spark.read.parquet(f"{version}/_records/{t}")
+        accepted(records, SCHEMAS[t]).write.mode("errorifexists").parquet(f"{version}/{t}")
+        rejects.append(refused_fields(records, SCHEMAS[t]).select(F.lit(t).alias("table_name"), "*"))
+    _union(rejects).write.mode("errorifexists").parquet(f"{version}/rejects")
+    root.publish(version)
+    return spark.read.parquet(f"{version}/rejects")
+
+
 QUARANTINE_SCHEMA = "table_name string, row_key string, reason string, rows bigint"
 
 

@@ -8,7 +8,7 @@ and trailing spaces kept.  A null is an empty unquoted field and empty text is
 Import binds columns by header name, in any order; a missing path, a missing
 column or an extra column is an error.  Fields are read as text and converted
 with ``try_cast``; ``conversion_failures`` counts the fields that did not
-convert.  Quoted newlines are legal, so files are parsed whole (``multiLine``);
+convert, and ``refused_fields`` lists them with their place in the source.  Quoted newlines are legal, so files are parsed whole (``multiLine``);
 Spark writes many part files, which keeps the read parallel.
 """
 
@@ -18,7 +18,7 @@ import csv
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,13 +78,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return found
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a headered CSV source as text columns named by ``schema``.
-
-    Every file is bound by its own header, so files may order their columns
-    differently.  A row with too many or too few fields keeps its record in the
-    columns that are not text, where it does not convert.
-    """
+def _parsed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> list[DataFrame]:
+    """The source's records as text, with ``RAGGED``: a frame for each order of columns, as every file is bound by its own header."""
     try:
         groups = _files_by_header(spark, path)
     except AnalysisException as error:
@@ -104,12 +99,65 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_li
         fields = ", ".join(f"`{c}` string" for c in [*header, RAGGED])
         raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()) \
             .option("columnNameOfCorruptRecord", RAGGED).schema(fields).csv(files)
-        parts.append(raw.select(*[_field(f) for f in schema.fields]))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(raw)
+    return parts
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a headered CSV source as text columns named by ``schema``.
+
+    Files may order their columns differently.  A row with too many or too few
+    fields keeps its record in the columns that are not text, where it does not convert.
+    """
+    return reduce(DataFrame.unionByName, [raw.select(*[_field(f) for f in schema.fields]) for raw in _parsed(spark, path, schema, multi_line)])
+
+
+FILE, BLOCK, PLACE = "_file", "_block", "_place"  # where a record stands: its file, the part of it, and the order within
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Every record as text with ``RAGGED`` and its place in the source, for ``accepted`` and ``refused_fields``.
+
+    Store the result before you use it: places hold for one reading of the files.
+    """
+    places = [F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_block_start").alias(BLOCK), F.monotonically_increasing_id().alias(PLACE)]
+    return reduce(DataFrame.unionByName, [raw.select(*[_text(f.name) for f in schema.fields], RAGGED, *places)
+                                          for raw in _parsed(spark, path, schema, multi_line)])
+
+
+def _refused(field: T.StructField) -> Column:
+    return F.lit(False) if isinstance(field.dataType, T.StringType) else F.col(field.name).isNotNull() & _converted(field).isNull()
+
+
+def accepted(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records whose fields all convert, with their types."""
+    bad = reduce(Column.__or__, [_refused(f) for f in schema.fields], F.col(RAGGED).isNotNull())
+    return typed(records.filter(~bad), schema)
+
+
+def refused_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each field that does not convert: ``file``, ``record``, ``record_key``, ``column_name`` and ``field_text``.
+
+    ``record`` counts a file's records from 1, without its header, and
+    ``record_key`` is the record's first field.  A record with too many or too few fields
+    gives one row without column and text, as its fields cannot be told apart.
+    """
+    field = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("field_text"))
+    fields = F.array(*[F.when(_refused(f), F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("field_text"))) for f in schema.fields])
+    bad = records.select(FILE, BLOCK, PLACE, F.col(schema.fields[0].name).alias("record_key"),
+                         F.explode(F.when(F.col(RAGGED).isNotNull(), F.array(field)).otherwise(F.array_compact(fields))).alias("f"))
+    before = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = records.groupBy(FILE, BLOCK).agg(F.min(PLACE).alias("_first"), F.count("*").alias("_size")) \
+        .withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first") + 1)
+    return bad.join(blocks, [FILE, BLOCK]).select(F.col(FILE).alias("file"), (F.col(PLACE) + F.col("_start")).alias("record"), "record_key", "f.*")
+
+
+def _text(name: str) -> Column:
+    return F.when(F.col(name) == EMPTY_MARK, F.lit("")).otherwise(F.col(name)).alias(name)
 
 
 def _field(field: T.StructField) -> Column:
-    value = F.when(F.col(field.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(field.name))
+    value = _text(field.name)
     if not isinstance(field.dataType, T.StringType):
         value = F.when(F.col(RAGGED).isNotNull(), F.concat(F.lit("ragged row: "), RAGGED)).otherwise(value)
     return value.alias(field.name)
