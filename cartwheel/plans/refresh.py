@@ -6,7 +6,9 @@ row hashes, which moves no rows.  Only the parts that differ are then joined by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import month_text
@@ -22,6 +24,14 @@ def _digest(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.groupBy(PART).agg(F.count("*").alias("n"), *sums)
 
 
+def compare_parts(old: DataFrame, new: DataFrame, columns: list[str]) -> list[Row]:
+    """Each part of either frame: ``PART``, its ``n`` rows in ``old``, and whether both have the ``same`` rows."""
+    sides = _digest(old, columns).join(_digest(new, columns).select(*[F.col(c).alias(f"new_{c}") for c in (PART, "n", "sum1", "sum2")]),
+                                       F.col(PART) == F.col(f"new_{PART}"), "full")
+    equal = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in ("n", "sum1", "sum2")])
+    return sides.select(F.coalesce(PART, f"new_{PART}").alias(PART), F.coalesce("n", F.lit(0)).alias("n"), equal.alias("same")).collect()
+
+
 def refresh_table(table: PartedTable, delivered: DataFrame, key: str, part: Column) -> DataFrame:
     """Make ``table`` equal to ``delivered`` and report ``PART``, ``inserted``, ``deleted``, ``updated`` and ``unchanged`` rows.
 
@@ -32,11 +42,7 @@ def refresh_table(table: PartedTable, delivered: DataFrame, key: str, part: Colu
     spark, columns = table.spark, [f.name for f in table.schema.fields]
     old = table.read().withColumn(PART, part)
     new = delivered.select(*columns).withColumn(PART, part)
-    sides = _digest(old, columns).join(_digest(new, columns).select(*[F.col(c).alias(f"new_{c}") for c in (PART, "n", "sum1", "sum2")]),
-                                       F.col(PART) == F.col(f"new_{PART}"), "full")
-    parts = sides.select(F.coalesce(PART, f"new_{PART}").alias(PART), F.coalesce("n", F.lit(0)).alias("n"),
-                         (F.col("n").eqNullSafe(F.col("new_n")) & F.col("sum1").eqNullSafe(F.col("new_sum1"))
-                          & F.col("sum2").eqNullSafe(F.col("new_sum2"))).alias("same")).collect()  # one small row a part
+    parts = compare_parts(old, new, columns)
     touched = [r[PART] for r in parts if not r["same"]]
     still = spark.createDataFrame([(r[PART], 0, 0, 0, r["n"]) for r in parts if r["same"]],
                                   f"{PART} string, inserted long, deleted long, updated long, unchanged long")

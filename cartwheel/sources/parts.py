@@ -54,7 +54,7 @@ class PartedTable:
         """
         stamp = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         folder, columns = f"{self.root}/data-{stamp}", [f.name for f in self.schema.fields]
-        rows.select(*columns, PART).repartition(PART, F.pmod(F.xxhash64(*columns), F.lit(4))) \
+        rows.select(*columns, PART).hint("rebalance", F.col(PART)) \
             .write.partitionBy(PART).mode("errorifexists").parquet(folder)
         written = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])).parquet(folder) \
             .groupBy(PART).count().collect()

@@ -1,5 +1,6 @@
 """Streaming jobs resumed across runs end with the same tables as the one-shot jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,8 @@ import pytest
 
 from cartwheel.operators import feed
 from cartwheel.plans import jobs
+from cartwheel.schema import ORDER_UPDATES
+from cartwheel.sources.parts import PartedTable
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming.ledger import BatchLedger
@@ -66,6 +69,23 @@ def test_order_sync_survives_restarts(spark, data_root, scratch):
     assert_same(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
 
 
+def test_order_sync_writes_only_touched_parts(spark, data_root, scratch):
+    folder, src, dest = f"{data_root}/odd", os.path.join(scratch, "feed"), os.path.join(scratch, "sync")
+    orders = Store(spark, folder).orders
+    paths = write_chunks(folder, "order_updates", "received_at, update_id", 2, src)
+    reveal(paths, 1, src)
+    before = streams.incremental_order_sync(spark, orders, src, dest, buckets=8)
+    table = PartedTable(spark, f"{dest}/8-buckets/orders", before.schema)
+    first, columns = table.parts(), before.columns
+    order = orders.filter("order_id IS NOT NULL").first()["order_id"]
+    change = spark.createDataFrame([(10**9, order, " Returned", dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 2))], ORDER_UPDATES)
+    change.coalesce(1).write.mode("append").parquet(src)
+    after = streams.incremental_order_sync(spark, orders, src, dest, buckets=8)
+    assert len(first) == 8 and sum(first[p] != at for p, at in table.parts().items()) == 1
+    differing = after.select(columns).exceptAll(before.select(columns)).collect()
+    assert [(r["order_id"], r["status"]) for r in differing] == [(order, "returned")]
+
+
 def test_ledger_applies_a_batch_once(spark, scratch):
     ledger = BatchLedger(spark, scratch)
     df = spark.createDataFrame([(1,)], "x int")
