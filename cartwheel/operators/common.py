@@ -37,7 +37,7 @@ def order_lines(store: Store, *cols: str, amount: bool = False, by_order: bool =
 
     With ``by_order``, lines with an ``order_id`` are moved to their order's task
     once; copies are dropped there, and a join or sum by order needs no second
-    shuffle.  Leave it off where lines without an order are kept, as these
+    shuffle; a store in buckets has them there already.  Leave it off where lines without an order are kept, as these
     would meet in one task.  If an order has too many lines for one task,
     lines are dealt by all their columns instead.
     """
@@ -45,7 +45,8 @@ def order_lines(store: Store, *cols: str, amount: bool = False, by_order: bool =
     src = ["quantity", "unit_price"] if amount else []
     rows = store.items.select("order_item_id", *sorted(set(base + src)))
     if by_order and "order_id" in base and not store.hot("order_items", "order_id"):
-        rows = rows.filter(F.col("order_id").isNotNull()).repartition("order_id")
+        rows = rows.filter(F.col("order_id").isNotNull())
+        rows = rows if store.by_order else rows.repartition("order_id")
     lines = unique(rows, "order_item_id")
     if amount:
         lines = lines.withColumn("amount", line_amount())

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.curves import curve_place
 from cartwheel.functions.expressions import month_text
 from cartwheel.schema import CORE_TABLES, SCHEMAS
 from cartwheel.sources.csv import read_csv, write_csv
@@ -96,20 +97,36 @@ def table_layout(df: DataFrame, dest: str, partition_by: list[str] | None = None
     return version
 
 
-LOOKUPS = (("order_items", "order_id", "order_item_id"), ("order_items", "product_id", "order_item_id"),
-           ("reviews", "product_id", "review_id"), ("reviews", "customer_id", "review_id"))
+LOOKUPS = {"order_items": ["order_id", "product_id"], "reviews": ["product_id", "customer_id"]}
+
+
+def lookup_layout(df: DataFrame, dest: str, columns: list[str], row_group_bytes: int = 16 << 20) -> str:
+    """Publish ``df`` under ``dest`` along a curve through ``columns``; returns the version folder.
+
+    One copy serves lookups by each of the columns: about the square root of all
+    row groups (for two columns) can hold a value, and Parquet's statistics skip the others.
+    """
+    root = VersionedRoot(df.sparkSession, dest)
+    version, place = root.new_version(), "_place"
+    rows = df.withColumn(place, curve_place(df, columns))
+    rows.repartitionByRange(place, *columns).sortWithinPartitions(place, *columns).drop(place) \
+        .write.option("parquet.block.size", row_group_bytes).mode("errorifexists").parquet(f"{version}/table")
+    root.publish(version)
+    return version
 
 
 def line_and_review_store(store: Store, dest: str) -> DataFrame:
-    """Store order lines by order and by product, and reviews by product and by customer, for quick lookups.
+    """Store order lines for lookups by order and by product, and reviews for those by product and by customer.
 
-    Each lookup has its own copy under ``dest/<table>_by_<column>``, all rows
-    included.  Returns the rows and distinct values read back from each.
+    Each table has one copy under ``dest/<table>``, all rows included, for both of
+    its lookups.  Returns the rows and distinct values read back for each lookup.
     """
     counts = []
-    for table, column, key in LOOKUPS:
-        version = table_layout(store.table(table), f"{dest}/{table}_by_{column}", sort_by=[column, key])
-        values = store.spark.read.parquet(f"{version}/table").groupBy(column).agg(F.count("*").alias("n"))
-        counts.append(values.agg(F.lit(table).alias("table_name"), F.lit(column).alias("lookup_column"),
-                                 F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.count(column).alias("value_count")))
+    for table, columns in LOOKUPS.items():
+        version = lookup_layout(store.table(table), f"{dest}/{table}", columns)
+        stored = store.spark.read.parquet(f"{version}/table")
+        for column in columns:
+            counts.append(stored.groupBy(column).agg(F.count("*").alias("n")).agg(
+                F.lit(table).alias("table_name"), F.lit(column).alias("lookup_column"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.count(column).alias("value_count")))
     return reduce(DataFrame.unionByName, counts)

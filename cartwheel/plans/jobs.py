@@ -18,6 +18,7 @@ from cartwheel.operators import accounts, approx, baskets, models, catalog, cust
 from cartwheel.plans import analytics_run as analytics_plan
 from cartwheel.plans import export, generate, ingest, publish
 from cartwheel.session import output_root
+from cartwheel.sources import buckets
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
 
@@ -393,6 +394,10 @@ def merge_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return publish.merge_customer_accounts(Store(spark, folder), output_root(spark, "merge_customer_accounts"))
 
 
+def order_bucket_store(spark: SparkSession, folder: str) -> DataFrame:
+    return buckets.bucket_counts(Store(spark, folder), output_root(spark, "order_bucket_store"))
+
+
 def line_and_review_store(spark: SparkSession, folder: str) -> DataFrame:
     return export.line_and_review_store(Store(spark, folder), output_root(spark, "line_and_review_store"))
 

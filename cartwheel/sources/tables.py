@@ -39,6 +39,7 @@ class Store:
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     hot_cache: dict[tuple[str, str], dict] = field(default_factory=dict)
+    by_order: bool = False  # orders and lines lie in matching buckets (see ``sources.buckets``)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
