@@ -40,20 +40,23 @@ def duplicate_keys(store: Store) -> DataFrame:
     """Key values (five primary keys and the SKU) on more than one stored row.
 
     ``occurrences`` counts stored rows, ``distinct_rows`` the distinct whole rows
-    among them (1 means exact repeats only).  Whole rows are counted once per
-    table, then grouped by each key column.
+    among them (1 means exact repeats only).  Rows are told apart by two 64-bit
+    hashes of all their columns, so no whole row is moved.  One pass counts keys and finds
+    those with different rows; only these are counted row by row.
     """
     parts = []
-    by_table: dict[str, DataFrame] = {}
     for t, c in UNIQUE_COLUMNS:
-        if t not in by_table:
-            df = store.table(t)
-            by_table[t] = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        g = (by_table[t].filter(F.col(c).isNotNull()).groupBy(c)
-             .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("distinct_rows"))
-             .filter(F.col("occurrences") > 1))
-        parts.append(g.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                              F.col(c).cast("string").alias("key_value"), "occurrences", "distinct_rows"))
+        df = store.table(t)
+        nulls = [F.col(x).isNull() for x in df.columns]  # hashes pass over nulls
+        row = F.struct(*[F.xxhash64(F.lit(seed), *df.columns, *nulls).alias(f"h{seed}") for seed in (1, 2)])
+        keyed = df.filter(F.col(c).isNotNull()).select(F.col(c).alias("key"), row.alias("row"))
+        repeated = keyed.groupBy("key").agg(F.count("*").alias("occurrences"), F.min("row").alias("low"), F.max("row").alias("high")) \
+            .filter(F.col("occurrences") > 1)
+        differing = repeated.filter(F.col("low") != F.col("high")).select("key")
+        versions = keyed.distinct().join(differing, "key", "left_semi").groupBy("key").agg(F.count("*").alias("versions"))
+        parts.append(repeated.join(versions, "key", "left").select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col("key").cast("string").alias("key_value"),
+            "occurrences", F.coalesce("versions", F.lit(1)).cast("bigint").alias("distinct_rows")))
     return _union(parts)
 
 

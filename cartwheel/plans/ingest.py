@@ -1,8 +1,9 @@
 """Loading the five store tables from CSV: all-or-nothing, dry run, and quarantine.
 
-``csv_ingest`` reads each headered CSV source (columns bound by name), types
-every field, runs every constraint check on all rows, and writes the five
-typed tables - with drifted order totals repaired - only when no check fails.
+``csv_ingest`` reads each headered CSV source once (columns bound by name).  While
+the typed rows are staged, nulls, ranges and unreadable fields are counted; keys and
+references are checked on the staged tables.  The five tables - with drifted order
+totals repaired - are published only when no check fails.
 The tables are published as one new version of the destination root, so a
 failed or interrupted load leaves the previously published tables in place.
 
@@ -21,14 +22,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.joins import salted_join
 from cartwheel.operators import quality, repair
 from cartwheel.schema import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS
-from cartwheel.sources.csv import accepted, conversion_failures, read_csv_records, read_csv_text, refused_fields, typed
+from cartwheel.sources.csv import SourceError, accepted, read_csv_records, read_csv_text, refused, refused_fields, typed
 from cartwheel.sources.tables import Store
 from cartwheel.sources.versions import VersionedRoot
 
@@ -47,65 +48,88 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def load_checks(store: Store) -> DataFrame:
-    """Every constraint check of a load, rows as stored: (check, subject, violations > 0)."""
-    not_null = quality.required_null_counts(store).select(
-        F.lit("not_null").alias("check"), F.concat_ws(".", "table_name", "column_name").alias("subject"),
-        F.col("null_rows").alias("violations"))
-    dups = []
-    for t, c in UNIQUE_COLUMNS:
-        repeated = (store.table(t).filter(F.col(c).isNotNull()).groupBy(c).count()
-                    .filter(F.col("count") > 1).agg(F.count("*").alias("violations")))
-        dups.append(repeated.select(F.lit("duplicate_key").alias("check"), F.lit(f"{t}.{c}").alias("subject"),
-                                    "violations"))
-    rating = store.reviews.agg(F.count_if(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5))
-                               .alias("violations")).select(F.lit("rating_range").alias("check"),
-                                                            F.lit("reviews.rating").alias("subject"), "violations")
-    fks = quality.fk_orphans(store, only_violations=False).select(
-        F.lit("foreign_key").alias("check"), F.col("relation").alias("subject"), "violations")
-    return _union([not_null, *dups, rating, fks]).filter(F.col("violations") > 0)
-
-
-def read_sources(spark: SparkSession, sources: dict[str, str], multi_line: bool = True) -> Store:
-    """Read the five CSV sources as typed tables; raises on a missing source, column or bad field."""
-    texts = {t: read_csv_text(spark, sources[t], SCHEMAS[t], multi_line) if t in sources else None
-             for t in CORE_TABLES}
-    missing = [t for t, df in texts.items() if df is None]
-    if missing:
-        from cartwheel.sources.csv import SourceError
+RATING_RULE = ("rating_range", "reviews.rating")
+
+
+def _observed(text: DataFrame, table: str, observation: Observation) -> DataFrame:
+    """The text table with its types; while its rows pass, each check of single fields is counted."""
+    fields = SCHEMAS[table].fields
+    checks = [F.count_if(F.col(f.name).isNull()).alias(f"not_null {table}.{f.name}") for f in fields]
+    checks += [F.count_if(refused(f)).alias(f"converts {f.name}") for f in fields]
+    if table == "reviews":
+        checks.append(F.count_if(~F.col("rating").try_cast("int").between(1, 5)).alias(" ".join(RATING_RULE)))
+    return typed(text.observe(observation, *checks), SCHEMAS[table])
+
+
+def stage_sources(spark: SparkSession, sources: dict[str, str], folder: str | None, multi_line: bool = True) -> tuple[Store, dict[str, int]]:
+    """Read the five CSV sources once, check their fields on the way, and keep the typed tables.
+
+    They are written under ``folder``, or kept by Spark if there is none.  Returns them with the
+    violations of each ``<check> <subject>``; raises on a missing source, column or bad field.
+    """
+    if missing := [t for t in CORE_TABLES if t not in sources]:
         raise SourceError(f"missing sources: {missing}")
-    frames = {}
+    texts = {t: read_csv_text(spark, sources[t], SCHEMAS[t], multi_line) for t in CORE_TABLES}
+    frames, found = {}, {}
     for t, text in texts.items():
-        text = text.persist(StorageLevel.MEMORY_AND_DISK)
-        bad = conversion_failures(text, SCHEMAS[t]).first()
-        failing = {k: v for k, v in (bad.asDict() if bad else {}).items() if v}
+        observation = Observation()
+        rows = _observed(text, t, observation)
+        if folder:
+            rows.write.mode("errorifexists").parquet(f"{folder}/{t}")
+            frames[t] = spark.read.parquet(f"{folder}/{t}")
+        else:
+            frames[t] = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            frames[t].write.format("noop").mode("overwrite").save()
+        counts = {name: n for name, n in observation.get.items() if n}
+        failing = {name.split(" ")[1]: n for name, n in counts.items() if name.startswith("converts ")}
         if failing:
+            _release(frames)
             raise ConversionError(f"{t}: fields that do not convert: {failing}")
-        frames[t] = typed(text, SCHEMAS[t])
-    return Store.of(spark, **frames)
+        found |= counts
+    return Store.of(spark, **frames), found
+
+
+def _release(frames: dict[str, DataFrame]) -> None:
+    for df in frames.values():
+        df.unpersist()
+
+
+def load_report(store: Store, found: dict[str, int]) -> DataFrame:
+    """Every constraint that the staged tables break: (check, subject, violations), with keys and references checked here."""
+    parts = []
+    for t, c in UNIQUE_COLUMNS:
+        repeated = (store.table(t).filter(F.col(c).isNotNull()).groupBy(c).count()
+                    .filter(F.col("count") > 1).agg(F.count("*").alias("violations")))
+        parts.append(repeated.select(F.lit("duplicate_key").alias("check"), F.lit(f"{t}.{c}").alias("subject"), "violations"))
+    parts.append(quality.fk_orphans(store).select(F.lit("foreign_key").alias("check"), F.col("relation").alias("subject"), "violations"))
+    rows = [tuple(r) for r in _union(parts).filter(F.col("violations") > 0).collect()]  # one row a constraint
+    return store.spark.createDataFrame(rows + [(*name.split(" "), n) for name, n in found.items()], REPORT_SCHEMA)
 
 
 def ingest_dry_run(spark: SparkSession, sources: dict[str, str], multi_line: bool = True) -> DataFrame:
     """The violations that would block a load of ``sources``; nothing is written."""
-    store = read_sources(spark, sources, multi_line)
-    rows = load_checks(store).collect()
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    store, found = stage_sources(spark, sources, None, multi_line)
+    try:
+        return load_report(store, found)
+    finally:
+        _release(store.frames)
 
 
 def csv_ingest(spark: SparkSession, sources: dict[str, str], dest: str, tolerance: str = "0.01",
                multi_line: bool = True) -> DataFrame:
-    """Load ``sources`` into ``dest`` all or nothing; returns the blocking violations (empty when loaded)."""
-    store = read_sources(spark, sources, multi_line)
-    rows = load_checks(store).collect()
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    if rows:
-        return report
+    """Load ``sources`` into ``dest`` all or nothing; returns the blocking violations (empty when loaded).
+
+    The tables are staged in a new version, which is published only when no check fails.
+    """
     root = VersionedRoot(spark, dest)
     version = root.new_version()
-    for t in CORE_TABLES:
-        df = repair.repaired_orders(store, tolerance) if t == "shop_orders" else store.table(t)
-        df.write.mode("errorifexists").parquet(f"{version}/{t}")
-    root.publish(version)
+    store, found = stage_sources(spark, sources, f"{version}/staged", multi_line)
+    report = load_report(store, found)
+    if report.isEmpty():
+        for t in CORE_TABLES:
+            df = repair.repaired_orders(store, tolerance) if t == "shop_orders" else store.table(t)
+            df.write.mode("errorifexists").parquet(f"{version}/{t}")
+        root.publish(version)
     return report
 
 

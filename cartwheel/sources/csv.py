@@ -125,13 +125,14 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multi
                                           for raw in _parsed(spark, path, schema, multi_line)])
 
 
-def _refused(field: T.StructField) -> Column:
+def refused(field: T.StructField) -> Column:
+    """Whether a field of a text table does not convert to its type."""
     return F.lit(False) if isinstance(field.dataType, T.StringType) else F.col(field.name).isNotNull() & _converted(field).isNull()
 
 
 def accepted(records: DataFrame, schema: T.StructType) -> DataFrame:
     """The records whose fields all convert, with their types."""
-    bad = reduce(Column.__or__, [_refused(f) for f in schema.fields], F.col(RAGGED).isNotNull())
+    bad = reduce(Column.__or__, [refused(f) for f in schema.fields], F.col(RAGGED).isNotNull())
     return typed(records.filter(~bad), schema)
 
 
@@ -143,7 +144,7 @@ def refused_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
     gives one row without column and text, as its fields cannot be told apart.
     """
     field = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("field_text"))
-    fields = F.array(*[F.when(_refused(f), F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("field_text"))) for f in schema.fields])
+    fields = F.array(*[F.when(refused(f), F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("field_text"))) for f in schema.fields])
     bad = records.select(FILE, BLOCK, PLACE, F.col(schema.fields[0].name).alias("record_key"),
                          F.explode(F.when(F.col(RAGGED).isNotNull(), F.array(field)).otherwise(F.array_compact(fields))).alias("f"))
     before = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -77,6 +77,17 @@ def test_dirty_load_writes_nothing(spark):
     assert dry == report
 
 
+def test_fields_are_checked_while_they_are_staged(spark, monkeypatch):
+    """Null, range and conversion checks take no job of their own; nothing stays cached after a dry run."""
+    sources = write_sources(spark, small_store(spark, reviews=[(9, None, "c1", 7, None, None), *REVIEWS]))
+    store, found = ingest.stage_sources(spark, sources, os.path.join(scratch(), "staged"))
+    assert found == {"not_null reviews.product_id": 1, "not_null reviews.review_text": 1, "not_null reviews.created_at": 1, "rating_range reviews.rating": 1}
+    assert store.reviews.count() == len(REVIEWS) + 1
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert ingest.ingest_dry_run(spark, sources).count() == 5  # and the missing reference
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
+
+
 def test_header_problems_abort(spark):
     store = small_store(spark)
     sources = write_sources(spark, store)
