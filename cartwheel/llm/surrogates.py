@@ -45,10 +45,15 @@ WITH_WORDS = rf"{PATTERN}|{_WORD}(?![\p{{L}}\p{{N}}._%+-]*+@)"
 #: What any entity holds; texts without it are not searched further.
 HINT = rf"[0-9@]|[=:]\s{{0,3}}[\"']?[A-Za-z0-9+/_.~-]{{8}}|{_TITLE}"
 
+KINDS = ["female", "male", "given", "surname"]  # of names, the most telling first
 SAME_LENGTH = 5  # draws after which a surrogate gets longer than the real value
 
 LATIN = [c + v for c in "bdfgklmnprstvz" for v in "aeio"]
 CYRILLIC = [c + v for c in "бвгдзклмнпрстф" for v in "аеио"]
+GREEK = [c + v for c in "βγδζθκλμνπρστφ" for v in "αειο"]
+ARMENIAN = [c + v for c in "բգդզթլկմնպռստր" for v in "աեիո"]
+#: Syllables of each script that has capital letters, and the last letters of a woman's, a man's and a family's name.
+SCRIPTS = {"Latin": (LATIN, "na", "n", "r"), "Cyrillic": (CYRILLIC, "на", "н", "р"), "Greek": (GREEK, "να", "ν", "ρ"), "Armenian": (ARMENIAN, "նա", "ն", "ր")}
 
 
 def mentions(text: str | Column) -> Column:
@@ -73,9 +78,11 @@ def entities(mention: Column) -> Column:
 
     digits = F.regexp_replace(mention, r"\D", "")
     names = F.regexp_extract_all(F.regexp_replace(mention, f"^{_TITLE}", ""), F.lit(_WORD), F.lit(0))
-    gender = F.when(_starts_with(mention, MALE), "male").when(_starts_with(mention, FEMALE), "female").otherwise("given")
-    parts = F.transform(names, lambda n, i: F.struct(
-        F.when(i == F.size(names) - 1, "surname").otherwise(gender).alias("kind"), n.alias("core")))
+    title = F.substring(mention, 1, 20)
+    gender = F.when(_starts_with(title, MALE), "male").when(_starts_with(title, FEMALE), "female").otherwise("given")
+    # The lambda must not look at all names, or long lists of names take quadratic time.
+    before = F.transform(F.slice(names, F.lit(1), F.greatest(F.size(names) - 1, F.lit(0))), lambda n: F.struct(gender.alias("kind"), n.alias("core")))
+    parts = F.concat(before, F.transform(F.slice(names, -1, 1), lambda n: F.struct(F.lit("surname").alias("kind"), n.alias("core"))))
     return F.when(mention.rlike("^" + _CREDENTIAL), one("credential", F.regexp_replace(mention, "^" + _CREDENTIAL, ""))) \
         .when(mention.contains("@"), one("email", F.lower(mention))) \
         .when(mention.rlike(r"^\d+(\.\d+){3}$"), one("ip", mention)) \
@@ -115,12 +122,16 @@ def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
     octets = F.concat_ws(".", *[(F.pmod(F.conv(F.substring(noise, i, 4), 16, 10).cast("int"), F.lit(254)) + 1).cast("string")
                                 for i in (1, 5, 9, 13)])
     address = F.when(longer > 0, F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, i, 4) for i in range(1, 25, 4)])).otherwise(octets)
-    sounds = F.when(core.rlike(r"\p{IsCyrillic}"), F.lit(CYRILLIC)).otherwise(F.lit(LATIN))
+
+    def by_script(i: int) -> Column:
+        value = F.lit(SCRIPTS["Latin"][i])
+        for script in ("Cyrillic", "Greek", "Armenian"):
+            value = F.when(core.rlike(rf"\p{{Is{script}}}"), F.lit(SCRIPTS[script][i])).otherwise(value)
+        return value
+
     name = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(
-        sounds, F.pmod(F.conv(F.substr(noise, i * 3 + 1, F.lit(3)), 16, 10).cast("int"), F.lit(len(LATIN))) + 1)), ""))
-    cyrillic = core.rlike(r"\p{IsCyrillic}")
-    ending = F.when(kind == "female", F.when(cyrillic, "на").otherwise("na")) \
-        .when(kind == "male", F.when(cyrillic, "н").otherwise("n")).when(kind == "surname", F.when(cyrillic, "р").otherwise("r")).otherwise("")
+        by_script(0), F.pmod(F.conv(F.substr(noise, i * 3 + 1, F.lit(3)), 16, 10).cast("int"), F.lit(len(LATIN))) + 1)), ""))
+    ending = F.when(kind == "female", by_script(1)).when(kind == "male", by_script(2)).when(kind == "surname", by_script(3)).otherwise("")
     return F.when(kind == "email", F.concat(_in_shape(F.substring_index(core, "@", 1), digits, letters), F.lit("@"),
                                             F.substr(letters, F.lit(40), longer + 10), F.lit(".example.org"))) \
         .when(kind == "credential", F.concat(_in_shape(core, digits, hex_letters), F.substr(F.reverse(hex_letters), F.lit(1), longer))) \
@@ -168,38 +179,52 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
 
     A name is known by its title: all capitalised words after it.  Each of them is then
     replaced wherever it stands in the same text, with or without a title.
+    A name that is given with and without a gender, or alone and with a surname, keeps one surrogate in its text.
     ``count`` names a column to add with the number of replaced mentions.
     Null and empty texts stay as they are.
     """
+    def own(name: str) -> str:
+        """A name for a column of this function that ``docs`` does not have."""
+        return name if name not in docs.columns else own(f"_{name}")
+
+    names_col, mentions_col, other_col, text_col = map(own, ("_names", "_mentions", "_other", "_text"))
     found = docs.select(F.explode(mentions(text)).alias("m")).distinct() \
         .select(F.explode(entities(F.col("m"))).alias("e")).select("e.kind", "e.core").distinct().checkpoint()
     other = redrawn(found, key).checkpoint()
     titled = F.filter(mentions(text), lambda m: m.rlike(f"^{_TITLE}"))
-    marked = docs.withColumn("_names", F.when(F.col(text).rlike(_TITLE), F.flatten(F.transform(titled, entities)))) \
-        .withColumn("_mentions", F.when(F.size("_names") > 0, F.regexp_extract_all(text, F.lit(WITH_WORDS), F.lit(0))).otherwise(mentions(text)))
+    # One kind for each name of a text: names in order, of equal ones the most telling kind.
+    ranked = F.array_sort(F.transform(F.flatten(F.transform(titled, entities)), lambda e: F.struct(
+        e["core"].alias("core"), F.array_position(F.lit(KINDS), e["kind"]).alias("rank"), e["kind"].alias("kind"))))
+    marked = docs.withColumn(names_col, F.when(F.col(text).rlike(_TITLE), ranked))
+    first = F.filter(names_col, lambda n, i: (i == 0) | (F.get(names_col, i - 1)["core"] != n["core"]))
+    marked = marked.withColumn(names_col, F.map_from_entries(F.transform(first, lambda n: F.struct(n["core"], n["kind"])))) \
+        .withColumn(mentions_col, F.when(F.size(names_col) > 0, F.regexp_extract_all(text, F.lit(WITH_WORDS), F.lit(0))).otherwise(mentions(text)))
     if other.isEmpty():
-        marked = marked.withColumn("_other", F.lit(None).cast("map<string,string>"))
+        marked = marked.withColumn(other_col, F.lit(None).cast("map<string,string>"))
     else:  # texts that mention one of these carry their values
-        held = docs.select(F.xxhash64(text).alias("_text"), F.explode(mentions(text)).alias("m")).distinct() \
-            .select("_text", F.explode(entities(F.col("m"))).alias("e")).select("_text", "e.kind", "e.core").distinct()
-        values = held.join(other, ["kind", "core"]).groupBy("_text").agg(
-            F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "core"), "value"))).alias("_other")).checkpoint()
-        marked = marked.withColumn("_text", F.xxhash64(text)).join(values, "_text", "left").drop("_text")
+        held = docs.select(F.xxhash64(text).alias(text_col), F.explode(mentions(text)).alias("m")).distinct() \
+            .select(text_col, F.explode(entities(F.col("m"))).alias("e")).select(text_col, "e.kind", "e.core").distinct()
+        values = held.join(other, ["kind", "core"]).groupBy(text_col).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "core"), "value"))).alias(other_col)).checkpoint()
+        marked = marked.withColumn(text_col, F.xxhash64(text)).join(values, text_col, "left").drop(text_col)
 
     def meant(mention: Column) -> Column:
         """The entities of a mention; a word alone is one only if the text has it in a name."""
-        known = F.get("_names", (F.array_position("_names.core", mention) - 1).cast("int"))
-        return F.when(~mention.rlike(f"^{_WORD}$"), entities(mention)).when(known.isNotNull(), F.array(known)) \
+        known = F.col(names_col)[mention]
+        settled = F.transform(entities(mention), lambda e: F.struct(
+            F.when(e["kind"].isin(KINDS), F.coalesce(F.col(names_col)[e["core"]], e["kind"])).otherwise(e["kind"]).alias("kind"), e["core"].alias("core")))
+        return F.when(~mention.rlike(f"^{_WORD}$"), settled) \
+            .when(known.isNotNull(), F.array(F.struct(known.alias("kind"), mention.alias("core")))) \
             .otherwise(F.array().cast("array<struct<kind:string,core:string>>"))
 
     def written(mention: Column) -> Column:
         return _render(mention, F.transform(meant(mention), lambda e: F.coalesce(
-            F.col("_other")[F.concat_ws(":", e["kind"], e["core"])], surrogate(e["kind"], e["core"], key, F.lit(0)))))
+            F.col(other_col)[F.concat_ws(":", e["kind"], e["core"])], surrogate(e["kind"], e["core"], key, F.lit(0)))))
 
-    between = F.when(F.size("_names") > 0, F.split(text, WITH_WORDS, -1)).otherwise(F.split(text, PATTERN, -1))
-    new = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size("_mentions")), F.transform("_mentions", written), lambda a, b: F.concat(a, b)), ""),
+    between = F.when(F.size(names_col) > 0, F.split(text, WITH_WORDS, -1)).otherwise(F.split(text, PATTERN, -1))
+    new = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size(mentions_col)), F.transform(mentions_col, written), lambda a, b: F.concat(a, b)), ""),
                    F.element_at(between, -1))
-    replaced = marked.withColumn(text, F.when(F.size("_mentions") > 0, new).otherwise(F.col(text)))
+    replaced = marked.withColumn(text, F.when(F.size(mentions_col) > 0, new).otherwise(F.col(text)))
     if count:
-        replaced = replaced.withColumn(count, F.size(F.filter("_mentions", lambda m: F.size(meant(m)) > 0)).cast("long"))
+        replaced = replaced.withColumn(count, F.size(F.filter(mentions_col, lambda m: F.size(meant(m)) > 0)).cast("long"))
     return replaced.select(*docs.columns, *([count] if count else []))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -238,3 +239,24 @@ def test_unrelated_texts_with_one_id_both_stay(spark):
     rows = [(1, first), (1, second), (2, second), (3, first), (3, first), (None, first)]
     kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, DOCS))
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, second), (1, first), (None, first)]
+
+
+def test_one_surrogate_for_a_name_in_a_text(spark):
+    # Made up: people named with other titles, alone, in other scripts, and columns named like internal ones.
+    texts = {"Mr John Smith came. Dr John Smith left. Smith said so.": r"Mr (\w+) (\w+) came\. Dr \1 \2 left\. \2 said so\.",
+             "Ms Anne Smith spoke. Ms Anne left.": r"Ms (\w+) (\w+) spoke\. Ms \1 left\.",
+             "Mr Παπαδόπουλος και Dr Սարյան": r"Mr [Α-Ωα-ω]+ και Dr [Ա-և]+"}
+    docs = spark.createDataFrame([(i, t, "a", "b", "c") for i, t in enumerate(texts)], "doc_id long, text string, _names string, _mentions string, _text string")
+    for row in surrogates.replace_personal_data(docs, "key").collect():
+        given = list(texts)[row["doc_id"]]
+        assert re.fullmatch(texts[given], row["text"]), row["text"]
+        assert not set(re.findall(r"[^\W\d_]{4,}", given)) & set(re.findall(r"[^\W\d_]{4,}", row["text"])) - {"came", "left", "said", "spoke"}
+        assert tuple(row)[2:] == ("a", "b", "c")
+
+
+def test_many_names_in_one_text_take_seconds(spark):
+    names = ["".join(p) for p in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ" * 100, [f"{i:04d}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(2600)])]
+    text = "Mr " + " ".join(names * 2)
+    start = time.monotonic()
+    new = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], DOCS), "key").first()["text"].split()[1:]
+    assert new[:2600] == new[2600:] and len(set(new)) == 2600 and time.monotonic() - start < 60
