@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import cents, col, money, month_text, pct, tidy
+from cartwheel.functions.expressions import cents, col, money, month_text, months_back, ntz, pct, tidy
 from cartwheel.functions.graphs import components
 from cartwheel.functions.joins import salted_join
 from cartwheel.operators.common import completed_orders
+from cartwheel.schema import DEFAULT_AS_OF
 from cartwheel.sources.tables import Store
 
 PERSONAL = {"customers": ("name", "email"), "shop_orders": (), "reviews": ("review_text",)}
@@ -77,3 +78,34 @@ def without_identities(store: Store, table: str, secret: str) -> DataFrame:
     """All rows of a table with pseudonyms for customer ids, and null for names, addresses and free text."""
     rows = store.table(table).withColumn("customer_id", pseudonym("customer_id", secret))
     return rows.withColumns({c: F.lit(None).cast("string") for c in PERSONAL[table]})
+
+
+def _account(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_account", F.lower(tidy("customer_id")))
+
+
+def expired_customers(store: Store, as_of: str = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Customers last active more than ``months`` before ``as_of``, with their numbers of orders and reviews.
+
+    Signing up, ordering and reviewing are activity; a customer without any date does not expire.
+    """
+    def last(table: str, key: str, date: str, name: str) -> DataFrame:
+        rows = _account(store.table(table).filter(F.col("customer_id").isNotNull()).select(key, "customer_id", date).distinct())
+        return rows.groupBy("_account").agg(F.max(date).alias(f"last_{name}"), F.count("*").alias(name))
+
+    seen = last("customers", "customer_id", "signup_date", "signups") \
+        .join(last("shop_orders", "order_id", "order_date", "orders"), "_account", "left") \
+        .join(last("reviews", "review_id", "created_at", "reviews"), "_account", "left")
+    active = F.greatest("last_signups", "last_orders", "last_reviews")
+    return seen.filter(active < ntz(months_back(as_of, months))).na.fill(0, ["orders", "reviews"]) \
+        .select(F.col("_account").alias("customer_id"), active.alias("last_active_at"), "orders", "reviews")
+
+
+def without_customers(store: Store, table: str, gone: DataFrame) -> DataFrame:
+    """All rows of ``table`` without the identity of the customers in ``gone``, who leave ``customers`` altogether."""
+    rows, gone = store.table(table), gone.select(F.col("customer_id").alias("_account"), F.lit(True).alias("_gone"))
+    if table == "customers":
+        return salted_join(_account(rows), gone, "_account", "left_anti").select(*rows.columns)
+    marked = salted_join(_account(rows), gone, "_account", "left")
+    erased = {c: F.when(F.col("_gone").isNull(), F.col(c)) for c in ("customer_id", *PERSONAL[table])}
+    return marked.withColumns(erased).select(*rows.columns)

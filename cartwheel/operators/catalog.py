@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import cents, half_up_div, midnight, money, pct
+from cartwheel.functions.graphs import ancestors
 from cartwheel.functions.joins import salted_join
 from cartwheel.functions.windows import medians
 from cartwheel.operators.common import all_orders, catalog, completed_orders, order_lines, valid_reviews
 from cartwheel.schema import DEFAULT_AS_OF
-from cartwheel.sources.tables import Store
+from cartwheel.sources.tables import Store, unique
 
 
 def top_categories(store: Store, n: int = 3) -> DataFrame:
@@ -201,3 +202,54 @@ def review_after_purchase_days(store: Store) -> DataFrame:
     mean = counted.groupBy("category").agg(F.count("*").alias("reviews"), F.avg("days").alias("avg_days"))
     middle = medians(counted, "category", "days", "median_days").withColumnRenamed("category", "_category")
     return mean.join(middle, F.col("category").eqNullSafe(F.col("_category"))).select("category", "reviews", "avg_days", "median_days")
+
+
+def catalog_group_sales(store: Store) -> DataFrame:
+    """Each catalog group with the products placed in it or below it, and their completed orders and revenue.
+
+    Groups whose parents run in a circle lie below each other and share their figures.
+    """
+    groups = store.table("catalog_groups").distinct()
+    places, above = ancestors(groups.select(F.col("group_id").alias("node"), F.col("parent_id").alias("parent")))
+    placed = store.table("product_groups").filter("product_id IS NOT NULL AND group_id IS NOT NULL") \
+        .select("product_id", F.col("group_id").alias("node")).distinct()
+    homes = salted_join(placed, places, "node").select("product_id", "place").distinct()
+    held = salted_join(homes, above, "place").select("product_id", "top").distinct().checkpoint()
+    lines = order_lines(store, "order_id", "product_id", amount=True).filter(F.col("product_id").isNotNull())
+    sold = salted_join(lines, completed_orders(store), "order_id", hot=store.hot("order_items", "order_id")) \
+        .groupBy("order_id", "product_id").agg(F.sum("amount").alias("amount")).checkpoint()
+    buyers = salted_join(sold.select("order_id", "product_id"), held, "product_id").select("top", "order_id").distinct() \
+        .groupBy("top").agg(F.count("*").alias("orders"))
+    earned = held.join(sold.groupBy("product_id").agg(F.sum("amount").alias("amount")), "product_id", "left") \
+        .groupBy("top").agg(F.count("*").alias("products"), F.sum("amount").alias("revenue"))
+    figures = earned.join(buyers, "top", "left").withColumnRenamed("top", "place")
+    named = groups.select("group_id", "name").join(places.withColumnRenamed("node", "group_id"), "group_id")
+    return named.join(figures, "place", "left").na.fill(0, ["products", "orders"]) \
+        .select("group_id", "name", "products", "orders", money(F.coalesce("revenue", F.lit(0))).alias("revenue"))
+
+
+def review_complaint_terms(store: Store, min_reviews: int = 5) -> DataFrame:
+    """Words that a larger share of a category's bad reviews (1 or 2 stars) than of its good ones (4 or 5) contains.
+
+    A word is a run of letters of any script, in lower case; it counts once a review.
+    """
+    bad, good = F.col("rating").isin(1, 2), F.col("rating").isin(4, 5)
+    rated = store.reviews.filter((bad | good) & F.col("review_text").isNotNull() & F.col("product_id").isNotNull())
+    hot, products = store.hot("reviews", "product_id"), catalog(store, "category")
+
+    def tally(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_if(bad).alias("bad_reviews"), F.count_if(good).alias("good_reviews"))
+
+    reviews = unique(rated.select("review_id", "product_id", "rating", "review_text"), "review_id")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    said = salted_join(reviews, products, "product_id", hot=hot).select("category", "rating", F.explode(words).alias("term"))
+    terms = tally(said, "category", "term").filter(F.col("bad_reviews") >= min_reviews)
+    given = unique(rated.select("review_id", "product_id", "rating"), "review_id")
+    totals = tally(salted_join(given, products, "product_id", hot=hot), "category") \
+        .toDF("_category", "all_bad", "all_good")
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    more = F.when(F.col("all_good") > 0, exact("bad_reviews", "all_good") > exact("good_reviews", "all_bad")).otherwise(F.col("bad_reviews") > 0)
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
+    return terms.join(totals, F.col("category").eqNullSafe(F.col("_category"))).filter(more).select(
+        "category", "term", "bad_reviews", "good_reviews", share("bad_reviews", "all_bad").alias("bad_share"),
+        share("good_reviews", "all_good").alias("good_share"))

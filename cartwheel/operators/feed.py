@@ -8,12 +8,12 @@ the skew-safe ``with_previous`` so a very busy order is not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import month_text
+from cartwheel.functions.expressions import as_date, money, month_text, tidy
 from cartwheel.functions.joins import salted_join
-from cartwheel.functions.windows import with_previous
+from cartwheel.functions.windows import medians, with_previous
 from cartwheel.operators.common import all_orders
 from cartwheel.sources.tables import Store
 
@@ -106,3 +106,44 @@ def order_status_history(store: Store) -> DataFrame:
     periods = entries.filter(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
     ended = with_previous(periods, "order_id", "valid_from", "status", ["valid_from"], hot=hot, following=True)
     return ended.select("order_id", "status", "valid_from", F.col("next_valid_from").alias("valid_to"))
+
+
+def daily_order_backlog(store: Store, first_day: str = "2024-10-01", last_day: str = "2026-09-30") -> DataFrame:
+    """Orders and their value in each status at the end of every day from ``first_day`` to ``last_day``.
+
+    Each period of an order adds to its status on one day and takes away on another.
+    These changes are summed per day first; running sums then go over days, not over orders.
+    """
+    first, last = F.lit(as_date(first_day)), F.lit(as_date(last_day))
+    periods = salted_join(order_status_history(store), all_orders(store, "total_amount"), "order_id", hot=store.hot("order_updates", "order_id"))
+    days = periods.select("status", F.coalesce("total_amount", F.lit(0)).alias("amount"),
+                          F.greatest(F.to_date("valid_from"), first).alias("start"),
+                          F.coalesce(F.to_date("valid_to"), F.date_add(last, 1)).alias("end")).filter("start < end")
+    steps = days.select("status", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("n"), F.col("amount").cast("decimal(11,2)").alias("amount")),
+        F.struct(F.col("end").alias("day"), F.lit(-1).alias("n"), (-F.col("amount")).cast("decimal(11,2)").alias("amount")))).alias("s")) \
+        .select("status", "s.*").filter(F.col("day") <= last)
+    daily = steps.groupBy("status", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    order = Window.partitionBy("status").orderBy("day")
+    held = daily.select("status", "day", F.sum("n").over(order).alias("orders"), F.sum("amount").over(order).alias("value"),
+                        F.coalesce(F.lead("day").over(order), F.date_add(last, 1)).alias("_next")).filter("orders > 0")
+    return held.select(F.explode(F.sequence("day", F.date_sub("_next", 1))).alias("day"), "status", "orders", money("value").alias("value"))
+
+
+def delivery_time_by_carrier(store: Store) -> DataFrame:
+    """Parcels per carrier and warehouse: median hours from payment to hand-over and on to delivery, and those not delivered."""
+    name = lambda c: F.lower(tidy(c)).alias(c)
+    parcels = store.table("shipments").distinct().select("order_id", F.struct(name("carrier"), name("warehouse")).alias("place"),
+                                                         "handed_over_at", "delivered_at")
+    paid = store.updates.filter((F.lower(F.trim("status")) == "paid") & F.col("order_id").isNotNull()) \
+        .groupBy("order_id").agg(F.min("updated_at").alias("paid"))
+    since = all_orders(store, "order_date").join(paid, "order_id", "full").select("order_id", F.coalesce("paid", "order_date").alias("paid_at"))
+    hours = lambda start, end: F.when(F.col(end) >= F.col(start), _micros(start, end) / float(HOUR_MICROS))
+    timed = salted_join(parcels, since, "order_id", "left").select(
+        "place", "order_id", F.col("delivered_at").isNull().alias("open"), hours("paid_at", "handed_over_at").alias("to_ship"),
+        hours("handed_over_at", "delivered_at").alias("to_deliver")).checkpoint()
+    counts = timed.groupBy("place", "order_id").agg(F.count("*").alias("n"), F.count_if("open").alias("open")) \
+        .groupBy("place").agg(F.sum("n").alias("shipments"), F.count("order_id").alias("orders"), F.sum("open").alias("undelivered"))
+    for column in ("to_ship", "to_deliver"):
+        counts = counts.join(medians(timed, "place", column, f"median_hours_{column}"), "place", "left")
+    return counts.select("place.*", "shipments", "orders", "undelivered", "median_hours_to_ship", "median_hours_to_deliver")

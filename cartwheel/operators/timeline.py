@@ -88,3 +88,22 @@ def order_date_anomalies(store: Store, opened: str = "2024-10-01", as_of: str =
         F.count("*").alias("orders"), F.count_if(date < start).alias("before_opening"),
         F.count_if(date > ntz(as_of)).alias("after_report_date"), F.count_if(date > F.col("arrived")).alias("after_arrival"),
         F.count_if((date >= start) & (F.trunc("order_date", "month") < F.trunc("arrived", "month"))).alias("late"))
+
+
+def month_end_close(store: Store, close_days: int = 5) -> DataFrame:
+    """Completed orders and revenue booked in each month, and those among them that are dated in an earlier month.
+
+    A month closes ``close_days`` days after its end.  An order that arrives later is
+    booked in the earliest month still open, so the figures of closed months never change.
+    """
+    logged = store.table("order_arrivals").filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("received_at").alias("logged"))
+    orders = completed_orders(store, "order_date", "total_amount", need=("order_date",)).join(logged, "order_id", "left")
+    arrived = F.greatest("order_date", "logged")
+    own = F.trunc("order_date", "month")
+    booked = orders.select("total_amount", own.alias("own"), F.greatest(
+        own, F.trunc(arrived - F.make_dt_interval(days=F.lit(close_days)), "month")).alias("month"))
+    late = F.col("own") < F.col("month")
+    total = lambda which: money(F.coalesce(F.sum(F.when(which, F.col("total_amount"))), F.lit(0)))
+    return booked.groupBy("month").agg(
+        F.count_if(~late).alias("orders"), total(~late).alias("revenue"), F.count_if(late).alias("late_orders"),
+        total(late).alias("late_revenue")).withColumn("month", F.date_format("month", "yyyy-MM"))

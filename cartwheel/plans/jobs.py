@@ -406,3 +406,27 @@ def pseudonymised_store(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudonyms follow from the secret in ``CARTWHEEL_SECRET``; without one, each run draws its own and forgets it."""
     secret = os.environ.get("CARTWHEEL_SECRET") or secrets.token_hex(32)
     return publish.pseudonymised_store(Store(spark, folder), output_root(spark, "pseudonymised_store"), secret)
+
+
+def catalog_group_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_group_sales(Store(spark, folder))
+
+
+def review_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.review_complaint_terms(Store(spark, folder))
+
+
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.month_end_close(Store(spark, folder))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.daily_order_backlog(Store(spark, folder))
+
+
+def delivery_time_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.delivery_time_by_carrier(Store(spark, folder))
+
+
+def expired_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.expired_customer_erasure(Store(spark, folder), output_root(spark, "expired_customer_erasure"))

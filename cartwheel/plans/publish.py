@@ -92,3 +92,10 @@ def pseudonymised_store(store: Store, dest: str, secret: str) -> DataFrame:
         F.lit(t).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
         F.count("customer_id").alias("customer_count"), F.count("known").alias("known_customers")) for t, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def expired_customer_erasure(store: Store, dest: str, as_of: str = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Write customers, orders and reviews without the expired customers' identity; returns who was erased."""
+    expired = accounts.expired_customers(store, as_of, months).checkpoint()
+    publish(store, dest, {t: accounts.without_customers(store, t, expired) for t in accounts.PERSONAL})
+    return expired

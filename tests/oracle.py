@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "order_updates", "order_arrivals")
+TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "order_updates", "order_arrivals",
+          "shipments", "catalog_groups", "product_groups")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
