@@ -53,27 +53,25 @@ def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     raise RuntimeError(f"components are not complete after {max_rounds} rounds")
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    """Jumps twice as long: ``node``, the node ``ahead`` of it (null past the top) and the lowest node passed."""
-    onward = jumps.select(F.col("node").alias("ahead"), F.col("ahead").alias("_next"), F.col("low").alias("_low"))
-    return salted_join(jumps, onward, "ahead", "left").select("node", F.col("_next").alias("ahead"), F.least("low", "_low").alias("low"))
-
-
 def circles(parents: DataFrame) -> DataFrame:
     """Each ``node`` whose parent links lead back to it, with ``circle``, the smallest node on its way around.
 
     ``parents`` holds one row (``node``, ``parent``) a node.  Jumps along the links double in length
-    until they only end within circles and have gone all the way around.
+    until they only end within circles and have gone all the way around.  Each join meets one row
+    a node, so a parent of very many nodes is streamed past, not gathered.
     """
     known = parents.select(F.col("node").alias("parent"), F.col("node").alias("ahead"))
-    jumps = salted_join(parents, known, "parent", "left").select("node", "ahead", F.col("node").alias("low")).checkpoint()
+    jumps = parents.join(known, "parent", "left").select("node", "ahead", F.col("node").alias("low"))
+    before = None
     while True:
-        longer = _doubled(jumps).checkpoint()
-        ends, lows = [d.agg(F.countDistinct("ahead"), F.sum(F.col("low").cast("decimal(38,0)"))).first() for d in (jumps, longer)]
-        if ends == lows:
+        jumps = jumps.checkpoint()
+        reached = jumps.agg(F.countDistinct("ahead"), F.sum(F.col("low").cast("decimal(38,0)"))).first()
+        if reached == before:
             return jumps.join(jumps.select(F.col("ahead").alias("node")).distinct(), "node", "left_semi") \
                 .select("node", F.col("low").alias("circle"))
-        jumps = longer
+        before = reached
+        onward = jumps.select(F.col("node").alias("ahead"), F.col("ahead").alias("_next"), F.col("low").alias("_low"))
+        jumps = jumps.join(onward, "ahead", "left").select("node", F.col("_next").alias("ahead"), F.least("low", "_low").alias("low"))
 
 
 def ancestors(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,11 +84,11 @@ def ancestors(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
     places = parents.select("node").join(circles(parents), "node", "left") \
         .select("node", F.coalesce("circle", "node").alias("place")).checkpoint()
     upper = places.select(F.col("node").alias("parent"), F.col("place").alias("ahead"))
-    jumps = salted_join(parents, upper, "parent").join(places, "node").filter("place <> ahead").select("place", "ahead").checkpoint()
+    jumps = parents.join(upper, "parent").join(places, "node").filter("place <> ahead").select("place", "ahead").checkpoint()
     above = places.select("place", F.col("place").alias("top")).distinct()
     while not jumps.isEmpty():
         higher = above.select(F.col("place").alias("ahead"), "top")
-        above = above.unionByName(salted_join(jumps, higher, "ahead").select("place", "top")).checkpoint()
-        jumps = salted_join(jumps, jumps.select(F.col("place").alias("ahead"), F.col("ahead").alias("_next")), "ahead") \
+        above = above.unionByName(jumps.join(higher, "ahead").select("place", "top")).checkpoint()
+        jumps = jumps.join(jumps.select(F.col("place").alias("ahead"), F.col("ahead").alias("_next")), "ahead") \
             .select("place", F.col("_next").alias("ahead")).checkpoint()
     return places, above

@@ -213,12 +213,11 @@ def catalog_group_sales(store: Store) -> DataFrame:
     places, above = ancestors(groups.select(F.col("group_id").alias("node"), F.col("parent_id").alias("parent")))
     placed = store.table("product_groups").filter("product_id IS NOT NULL AND group_id IS NOT NULL") \
         .select("product_id", F.col("group_id").alias("node")).distinct()
-    homes = salted_join(placed, places, "node").select("product_id", "place").distinct()
-    held = salted_join(homes, above, "place").select("product_id", "top").distinct().checkpoint()
+    held = placed.join(places, "node").join(above, "place").select("product_id", "top").distinct().checkpoint()
     lines = order_lines(store, "order_id", "product_id", amount=True).filter(F.col("product_id").isNotNull())
     sold = salted_join(lines, completed_orders(store), "order_id", hot=store.hot("order_items", "order_id")) \
         .groupBy("order_id", "product_id").agg(F.sum("amount").alias("amount")).checkpoint()
-    buyers = salted_join(sold.select("order_id", "product_id"), held, "product_id").select("top", "order_id").distinct() \
+    buyers = salted_join(sold.select("order_id", "product_id"), held, "product_id", hot=store.hot("order_items", "product_id")).select("top", "order_id").distinct() \
         .groupBy("top").agg(F.count("*").alias("orders"))
     earned = held.join(sold.groupBy("product_id").agg(F.sum("amount").alias("amount")), "product_id", "left") \
         .groupBy("top").agg(F.count("*").alias("products"), F.sum("amount").alias("revenue"))
