@@ -123,10 +123,13 @@ def line_sums(store: Store) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sum("amount").alias("line_sum"), F.count("*").alias("lines"))
 
 
-def total_drift(store: Store, tolerance: str = "0.01") -> DataFrame:
-    """Orders whose non-null total differs from their line sum by more than ``tolerance`` (no lines sum to 0)."""
+def total_drift(store: Store, tolerance: str = "0.01", sums: DataFrame | None = None) -> DataFrame:
+    """Orders whose non-null total differs from their line sum by more than ``tolerance`` (no lines sum to 0).
+
+    ``sums`` can give line sums that are already known (``streaming.line_sums``), so that no line is read.
+    """
     orders = all_orders(store, "total_amount").filter(F.col("total_amount").isNotNull())
-    j = orders.join(line_sums(store), "order_id", "left").withColumn(
+    j = orders.join(line_sums(store) if sums is None else sums, "order_id", "left").withColumn(
         "calc", F.coalesce(F.col("line_sum"), F.lit(0)))
     return (j.filter(F.abs(F.col("total_amount") - F.col("calc")) > F.lit(tolerance).cast("decimal(10,2)"))
             .select("order_id", F.col("total_amount").alias("current_total"),

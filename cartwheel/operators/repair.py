@@ -17,14 +17,14 @@ from cartwheel.sources.tables import Store
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "shipping_country"]
 
 
-def repair_order_totals(store: Store, tolerance: str = "0.01") -> DataFrame:
+def repair_order_totals(store: Store, tolerance: str = "0.01", sums: DataFrame | None = None) -> DataFrame:
     """Every distinct order; a non-null total more than ``tolerance`` off its line sum becomes the line sum.
 
     Orders without lines have a line sum of 0.  Running the repair on its own
-    output changes nothing.
+    output changes nothing.  ``sums`` can give line sums that are already known.
     """
     orders = all_orders(store, *ORDER_COLUMNS[1:])
-    j = orders.join(line_sums(store), "order_id", "left").withColumn("calc", F.coalesce(F.col("line_sum"), F.lit(0)))
+    j = orders.join(line_sums(store) if sums is None else sums, "order_id", "left").withColumn("calc", F.coalesce(F.col("line_sum"), F.lit(0)))
     drifted = F.col("total_amount").isNotNull() & (
         F.abs(F.col("total_amount") - F.col("calc")) > F.lit(tolerance).cast("decimal(10,2)"))
     return j.select(*ORDER_COLUMNS[:4],

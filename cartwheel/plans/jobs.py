@@ -21,6 +21,7 @@ from cartwheel.session import output_root
 from cartwheel.sources import buckets
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
+from cartwheel.streaming.line_sums import line_sums_stream
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +319,12 @@ def incremental_order_sync(spark: SparkSession, folder: str) -> DataFrame:
                                           _state(spark, "incremental_order_sync", folder))
 
 
+def total_drift_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the line sums up to the lines that have arrived, and compare the stored totals with them."""
+    sums = line_sums_stream(spark, _feed(folder, "order_items"), _state(spark, "line_sums", folder))
+    return quality.total_drift(Store(spark, folder), sums=sums)
+
+
 def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return models.rating_prediction(Store(spark, folder), model_dest=output_root(spark, "rating_prediction"))
 

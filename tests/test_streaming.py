@@ -3,17 +3,19 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
 import pytest
 
-from cartwheel.operators import feed
+from cartwheel.operators import feed, quality, repair
 from cartwheel.plans import jobs
-from cartwheel.schema import ORDER_UPDATES
+from cartwheel.schema import ORDER_ITEMS, ORDER_UPDATES
 from cartwheel.sources.parts import PartedTable
 from cartwheel.sources.tables import Store
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming.ledger import BatchLedger
+from cartwheel.streaming.line_sums import line_sums_stream
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 from cartwheel.operators import reference_sql
 
@@ -143,3 +145,41 @@ def test_registered_jobs_go_on_from_their_last_run(spark, data_root, scratch):
         assert_same(rows_of_spark(drop_rn(getattr(jobs, name)(spark, scratch))), want)
     batches = BatchLedger(spark, jobs._state(spark, "feed_lag_stream", scratch)).parts("hours")
     assert batches.agg({"deliveries": "sum"}).first()[0] == spark.read.parquet(f"{folder}/order_updates.parquet").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_sums_equal_a_recount(spark, data_root, scratch, scale):
+    folder, src, dest = f"{data_root}/{scale}", os.path.join(scratch, "lines"), os.path.join(scratch, "sums")
+    paths = write_chunks(folder, "order_items", "hash(order_item_id, 1)", 4, src)
+    reveal(paths, 2, src)
+    line_sums_stream(spark, src, dest, max_files_per_trigger=1)
+    reveal(paths, 4, src)
+    spark.read.parquet(paths[0]).drop("_rn").write.mode("append").parquet(src)  # lines of the first run arrive again
+    store = Store(spark, folder)
+    sums = line_sums_stream(spark, src, dest, max_files_per_trigger=1)
+    assert_same(rows_of_spark(sums), rows_of_spark(quality.line_sums(store)))
+    assert_same(rows_of_spark(quality.total_drift(store, sums=sums)), rows_of_duck(duck(folder), reference_sql("total_drift")))
+    assert_same(rows_of_spark(repair.repair_order_totals(store, sums=sums)), rows_of_spark(repair.repair_order_totals(store)))
+
+
+def test_line_sums_count_a_repeated_batch_once(spark, scratch):
+    # Made-up lines of one order; the stream's own progress is lost after the first run, so its batch 0 runs again.
+    src, dest = os.path.join(scratch, "lines"), os.path.join(scratch, "sums")
+    spark.createDataFrame([(1, 7, 1, 2, Decimal("1.50")), (2, 7, 1, None, Decimal("9.00")), (3, None, 1, 1, Decimal("5.00"))], ORDER_ITEMS) \
+        .write.parquet(src)
+    first = line_sums_stream(spark, src, dest).collect()
+    os.rename(os.path.join(dest, "_checkpoint"), os.path.join(dest, "_lost"))
+    assert first == line_sums_stream(spark, src, dest).collect() == [(7, Decimal("3.00"), 2)]
+
+
+def test_changes_at_the_limit_count_in_later_batches(spark, scratch):
+    # Made-up changes: exactly two hours late, one microsecond later, and a file that comes after newer ones.
+    src, noon, hours = os.path.join(scratch, "feed"), dt.datetime(2025, 5, 1, 12), lambda n: dt.timedelta(hours=n)
+    files = [[(1, 1, "paid", noon, noon)],
+             [(2, 2, "paid", noon - hours(2), noon), (3, 3, "paid", noon - hours(2), noon + dt.timedelta(microseconds=1))],
+             [(4, 4, "Paid ", noon - hours(10), noon - hours(9))]]
+    for rows in files:
+        spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(src)
+        counts = streams.status_change_counts_stream(spark, src, os.path.join(scratch, "counts"))
+    assert {(r.window_start, r.status, r.changes) for r in counts.collect()} == {
+        (noon, "paid", 1), (noon - hours(2), "paid", 1), (noon - hours(10), "paid", 1)}
