@@ -14,12 +14,12 @@ products with ratings 5..1 weighted 40/30/15/10/5.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import midnight, ntz, seeded_unit
+from cartwheel.functions.permutation import permuted
 from cartwheel.schema import DEFAULT_AS_OF, SCHEMAS
 
 # Value lists the generated tables draw from (categories, statuses, names, domains, countries, review words).
@@ -127,19 +127,16 @@ def gen_orders(customers: DataFrame, n: int, seed: int = 42, as_of: str = DEFAUL
 
 
 def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
-    """1-6 distinct products per order: line j takes product index (start + j * stride) mod n."""
+    """1-6 lines per order; its products are a random subset, the first places of a random order of its own."""
     n = products.count()
     if n < MAX_LINES:
         raise ValueError(f"need at least {MAX_LINES} products")
     d = Draw(seed, "order_items", "order_id")
-    lines = orders.select(
-        "order_id", d.int("lines", 1, MAX_LINES).alias("lines"), d.int("start", 0, n - 1).alias("start"),
-        d.int("stride", 1, max(1, (n - 1) // (MAX_LINES - 1))).alias("stride"))
-    lines = lines.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
+    lines = orders.select("order_id", F.explode(F.sequence(F.lit(0), d.int("lines", 1, MAX_LINES) - 1)).alias("j"))
     q = Draw(seed, "order_items", "order_item_id")
     lines = lines.select(
         ((F.col("order_id") - 1) * MAX_LINES + F.col("j") + 1).alias("order_item_id"), "order_id",
-        (F.pmod(F.col("start") + F.col("j") * F.col("stride"), F.lit(n)) + 1).alias("product_id"))
+        (permuted("j", n, F.lit(seed), "order_id") + 1).alias("product_id"))
     return lines.join(products.select("product_id", F.col("price").alias("unit_price")), "product_id").select(
         "order_item_id", "order_id", "product_id", q.int("quantity", 1, 5).cast("int").alias("quantity"), "unit_price")
 
@@ -153,19 +150,11 @@ def gen_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
                     "shipping_country")
 
 
-def _coprime_multiplier(n: int, seed: int) -> int:
-    a = max(2, (seed * 7919) % max(n, 2))
-    while math.gcd(a, n) != 1:
-        a += 1
-    return a % n or 1
-
-
 def gen_reviews(customers: DataFrame, products: DataFrame, n: int, seed: int = 42, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Reviews drawn from 80% of customers and 75% of products (prefixes of seeded permutations)."""
+    """Reviews drawn from 80% of customers and 75% of products (random subsets)."""
     spark = customers.sparkSession
     n_c, n_p = customers.count(), products.count()
     pool_c, pool_p = max(1, int(n_c * 0.8)), max(1, int(n_p * 0.75))
-    a_c, a_p = _coprime_multiplier(n_c, seed), _coprime_multiplier(n_p, seed + 1)
     d = Draw(seed, "reviews")
     words = F.transform(F.sequence(F.lit(1), d.int("length", 5, 20).cast("int")),
                         lambda i: F.element_at(F.array(*[F.lit(w) for w in REVIEW_WORDS]),
@@ -174,8 +163,8 @@ def gen_reviews(customers: DataFrame, products: DataFrame, n: int, seed: int = 4
     text = F.array_join(words, " ")
     base = spark.range(1, n + 1).select(
         F.col("id").alias("review_id"),
-        F.pmod(d.int("customer", 0, pool_c - 1) * a_c + seed, F.lit(n_c)).alias("ordinal"),
-        (F.pmod(d.int("product", 0, pool_p - 1) * a_p + seed, F.lit(n_p)) + 1).alias("product_id"),
+        permuted(d.int("customer", 0, pool_c - 1), n_c, F.lit(seed), F.lit("customers")).alias("ordinal"),
+        (permuted(d.int("product", 0, pool_p - 1), n_p, F.lit(seed), F.lit("products")) + 1).alias("product_id"),
         d.weighted("rating", RATINGS, RATING_WEIGHTS).cast("int").alias("rating"),
         F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)), F.lit(".")).alias("review_text"),
         d.days_back("created", midnight(as_of), 601).alias("created_at"))
