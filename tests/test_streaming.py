@@ -183,3 +183,19 @@ def test_changes_at_the_limit_count_in_later_batches(spark, scratch):
         counts = streams.status_change_counts_stream(spark, src, os.path.join(scratch, "counts"))
     assert {(r.window_start, r.status, r.changes) for r in counts.collect()} == {
         (noon, "paid", 1), (noon - hours(2), "paid", 1), (noon - hours(10), "paid", 1)}
+
+
+def test_hours_are_reported_as_they_complete(spark, scratch):
+    # Made-up deliveries: a change that comes again an hour later, and one more than an hour late.
+    src, dest, at = os.path.join(scratch, "feed"), os.path.join(scratch, "lag"), lambda h, m=0: dt.datetime(2025, 5, 1, h, m)
+    files = [[(1, 1, "paid", at(8), at(8, 1)), (2, 2, "paid", at(8), at(9, 30))],
+             [(1, 1, "paid", at(8), at(9, 40)), (3, 3, "paid", at(10), at(10, 5))],
+             [(4, 4, "paid", at(12), at(12))]]
+    seen = []
+    for rows in files:
+        spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(src)
+        final = streams.feed_lag_stream(spark, src, dest)
+        seen.append(sorted(map(tuple, streams.completed_hours(spark, dest).collect())))
+    eight, nine, ten = (at(8), 1, 1, 0, 60), (at(9), 2, 1, 1, 6000), (at(10), 1, 1, 0, 300)
+    assert seen == [[eight], [eight, nine], [eight, nine, ten]]
+    assert sorted(map(tuple, final.collect())) == [eight, nine, ten, (at(12), 1, 1, 0, 0)]
