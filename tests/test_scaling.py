@@ -3,6 +3,7 @@
 import pytest
 
 from cartwheel.functions.joins import dealt
+from cartwheel.operators import catalog
 from cartwheel.operators.common import order_lines
 from tests.fixtures import small_store
 
@@ -18,3 +19,17 @@ def test_order_lines_of_a_large_table_take_more_tasks(spark, by_order):
     lines = order_lines(store, "order_id", "product_id", by_order=by_order)
     assert lines.rdd.getNumPartitions() == 20
     assert lines.count() == 8
+
+
+def test_only_purchases_of_reviewed_products_are_put_in_order(spark, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    real = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        kept.append(real(df, *args, **kwargs))
+        return kept[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    found = catalog.review_after_purchase_days(small_store(spark)).collect()
+    assert {(r.customer_id, r.product_id) for r in kept[0].collect()} == {("c1", 1), ("c2", 1), ("c3", 1), ("c1", 2)}
+    assert {(r.category, r.reviews) for r in found} == {("home", 2), ("books", 1)}
