@@ -3,7 +3,7 @@
 import pytest
 
 from cartwheel.functions.joins import dealt
-from cartwheel.operators import catalog
+from cartwheel.operators import catalog, models
 from cartwheel.operators.common import order_lines
 from tests.fixtures import small_store
 
@@ -33,3 +33,8 @@ def test_only_purchases_of_reviewed_products_are_put_in_order(spark, monkeypatch
     found = catalog.review_after_purchase_days(small_store(spark)).collect()
     assert {(r.customer_id, r.product_id) for r in kept[0].collect()} == {("c1", 1), ("c2", 1), ("c3", 1), ("c1", 2)}
     assert {(r.category, r.reviews) for r in found} == {("home", 2), ("books", 1)}
+
+
+def test_customer_features_are_worked_out_once(spark):
+    found = models.customer_clusters(small_store(spark), k=2)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
