@@ -81,6 +81,17 @@ def test_pagerank_matches_power_iteration(spark, data_root, scale):
         assert abs(got[k] - v) <= 1e-6 * v, (k, got[k], v)
 
 
+def test_pagerank_of_weakly_linked_products_takes_few_rounds(spark):
+    """Made-up orders: each holds two neighbours of a long row of products, so a walk crosses it slowly."""
+    from tests.fixtures import ORDERS, PRODUCTS, small_store
+    store = small_store(
+        spark, products=[(i, *PRODUCTS[0][1:]) for i in range(1, 13)], shop_orders=[(i, *ORDERS[0][1:]) for i in range(1, 12)],
+        order_items=[(2 * i + k, i, i + k, 1, PRODUCTS[0][4]) for i in range(1, 12) for k in (0, 1)])
+    got = {r.product_id: r["rank"] for r in baskets.product_pagerank(store, max_rounds=15).collect()}  # raises if it takes more
+    want = pagerank_by_power_iteration([(i, i + 1, 1) for i in range(1, 12)])
+    assert got == pytest.approx(want, rel=1e-9)
+
+
 def test_components_on_long_paths_and_stars(spark):
     """Small made-up graphs: a long path, a star and a separate pair."""
     from cartwheel.functions.graphs import components
