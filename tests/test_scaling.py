@@ -2,8 +2,8 @@
 
 import pytest
 
-from cartwheel.functions.joins import dealt
-from cartwheel.operators import catalog, models
+from cartwheel.functions.joins import dealt, salted_join
+from cartwheel.operators import baskets, catalog, models
 from cartwheel.operators.common import order_lines
 from tests.fixtures import small_store
 
@@ -21,6 +21,31 @@ def test_order_lines_of_a_large_table_take_more_tasks(spark, by_order):
     assert lines.count() == 8
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("hot", [{}, {3: 0.5}])
+def test_joins_of_many_rows_take_more_tasks(spark, shuffled_joins, hot):
+    joined = salted_join(spark.range(10), spark.range(5), "id", hot=hot, rows=20_000_000)
+    assert joined.rdd.getNumPartitions() == 20
+    assert joined.count() == 5
+
+
+@pytest.mark.parametrize("hot", [{}, {1: 0.5}])
+def test_baskets_of_a_large_table_take_more_tasks(spark, shuffled_joins, hot):
+    store = small_store(spark)
+    store.sizes["order_items"] = 20_000_000
+    store.hot_cache |= {("order_items", "order_id"): hot, ("order_items", "product_id"): hot}
+    found = baskets.baskets(store)
+    assert found.rdd.getNumPartitions() == 20
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3)}
+
+
 def test_only_purchases_of_reviewed_products_are_put_in_order(spark, monkeypatch):
     frame, kept = type(spark.range(1)), []
     real = frame.checkpoint
