@@ -3,7 +3,7 @@
 import pytest
 
 from cartwheel.functions.joins import dealt, salted_join
-from cartwheel.operators import baskets, catalog, models
+from cartwheel.operators import baskets, catalog, customers, models
 from cartwheel.operators.common import order_lines
 from tests.fixtures import small_store
 
@@ -46,6 +46,14 @@ def test_baskets_of_a_large_table_take_more_tasks(spark, shuffled_joins, hot):
     assert {tuple(r) for r in found.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3)}
 
 
+def test_purchases_of_a_large_table_take_more_tasks(spark, shuffled_joins):
+    store = small_store(spark)
+    store.sizes["order_items"] = 20_000_000
+    found = customers.verified_reviews(store)
+    assert found.rdd.getNumPartitions() == 20
+    assert {r.review_id for r in found.filter("verified").collect()} == {1, 2, 4}
+
+
 def test_only_purchases_of_reviewed_products_are_put_in_order(spark, monkeypatch):
     frame, kept = type(spark.range(1)), []
     real = frame.checkpoint
