@@ -1,10 +1,14 @@
 """How many tasks and how many rows the heavy steps take as the tables grow."""
 
+import re
+
 import pytest
 
+from cartwheel.functions import joins
 from cartwheel.functions.joins import dealt, salted_join
-from cartwheel.operators import baskets, catalog, customers, models
-from cartwheel.operators.common import order_lines
+from cartwheel.operators import baskets, catalog, customers, models, quality, sales, timeline
+from cartwheel.operators.common import all_orders, completed_orders, order_lines
+from cartwheel.plans import ingest
 from tests.fixtures import small_store
 
 
@@ -71,3 +75,14 @@ def test_only_purchases_of_reviewed_products_are_put_in_order(spark, monkeypatch
 def test_customer_features_are_worked_out_once(spark):
     found = models.customer_clusters(small_store(spark), k=2)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("report", [timeline.revenue_cube])
+def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
+    plan = physical_plan(report(small_store(spark)))
+    assert "partial_sum(" in plan
+    assert not re.search(r"keys=\[[^\]]*product_id[^\]]*\], functions=\[partial_sum", plan)
