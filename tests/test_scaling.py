@@ -81,7 +81,7 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [timeline.revenue_cube])
+@pytest.mark.parametrize("report", [sales.monthly_category_revenue, timeline.revenue_cube])
 def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
     plan = physical_plan(report(small_store(spark)))
     assert "partial_sum(" in plan
