@@ -81,7 +81,8 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [sales.monthly_category_revenue, sales.category_yoy_growth, timeline.revenue_cube])
+@pytest.mark.parametrize("report", [sales.monthly_category_revenue, sales.category_yoy_growth, timeline.revenue_cube,
+                                    models.category_demand_forecast])
 def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
     plan = physical_plan(report(small_store(spark)))
     assert "partial_sum(" in plan
