@@ -87,3 +87,12 @@ def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
     plan = physical_plan(report(small_store(spark)))
     assert "partial_sum(" in plan
     assert not re.search(r"keys=\[[^\]]*product_id[^\]]*\], functions=\[partial_sum", plan)
+
+
+def test_references_of_a_large_table_take_more_tasks(spark, shuffled_joins):
+    items = [(1, 1, 1, 1, None), (2, 9, 1, 1, None), (3, None, 8, 1, None), (3, None, 8, 1, None)]
+    store = small_store(spark, order_items=items)
+    store.sizes["order_items"] = 20_000_000
+    found = quality.fk_orphans(store)
+    assert re.search(r"hashpartitioning\(order_id[^)]*, 20\)", physical_plan(found))
+    assert {tuple(r) for r in found.collect()} == {("order_items.order_id", 3), ("order_items.product_id", 2)}
