@@ -89,6 +89,16 @@ def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
     assert not re.search(r"keys=\[[^\]]*product_id[^\]]*\], functions=\[partial_sum", plan)
 
 
+def test_many_pairs_take_more_tasks(spark, monkeypatch):
+    for module in (joins, baskets):
+        monkeypatch.setattr(module, "TASK_ROWS", 1)
+    b = spark.createDataFrame([(1, p) for p in range(6)] + [(2, 0), (2, 1)], "order_id bigint, product_id bigint")
+    counts = baskets.pair_counts(b, 1, hot={})
+    assert counts.rdd.getNumPartitions() == 16
+    assert {(r.a, r.b): r.freq for r in counts.collect()} == {(x, y): 2 if y == 1 else 1 for y in range(6) for x in range(y)}
+    assert [tuple(r) for r in baskets.pair_counts(b, 2, hot={}).collect()] == [(0, 1, 2)]
+
+
 def test_references_of_a_large_table_take_more_tasks(spark, shuffled_joins):
     items = [(1, 1, 1, 1, None), (2, 9, 1, 1, None), (3, None, 8, 1, None), (3, None, 8, 1, None)]
     store = small_store(spark, order_items=items)
