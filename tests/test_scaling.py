@@ -89,6 +89,15 @@ def test_sums_by_category_hold_no_sum_for_every_product(spark, report):
     assert not re.search(r"keys=\[[^\]]*product_id[^\]]*\], functions=\[partial_sum", plan)
 
 
+@pytest.mark.parametrize("read", [all_orders, completed_orders])
+def test_orders_of_a_large_table_take_more_tasks(spark, read):
+    store = small_store(spark)
+    store.sizes["shop_orders"] = 20_000_000
+    orders = read(store, "status")
+    assert orders.rdd.getNumPartitions() == 20
+    assert orders.count() == (5 if read is all_orders else 3)
+
+
 def test_many_pairs_take_more_tasks(spark, monkeypatch):
     for module in (joins, baskets):
         monkeypatch.setattr(module, "TASK_ROWS", 1)
