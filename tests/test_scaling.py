@@ -115,3 +115,18 @@ def test_references_of_a_large_table_take_more_tasks(spark, shuffled_joins):
     found = quality.fk_orphans(store)
     assert re.search(r"hashpartitioning\(order_id[^)]*, 20\)", physical_plan(found))
     assert {tuple(r) for r in found.collect()} == {("order_items.order_id", 3), ("order_items.product_id", 2)}
+
+
+def test_keys_of_a_large_load_take_more_tasks(spark, monkeypatch):
+    store = small_store(spark, products=[(1, "SKU-1", "Lamp", "home", None, None, None)] * 2)
+    store.sizes["products"] = 20_000_000
+    tasks, real = [], ingest.dealt
+
+    def noted(df, rows, *by):
+        tasks.append((by, real(df, rows, *by).rdd.getNumPartitions()))
+        return real(df, rows, *by)
+
+    monkeypatch.setattr(ingest, "dealt", noted)
+    found = {(r.check, r.subject): r.violations for r in ingest.load_report(store, {}).collect()}
+    assert found["duplicate_key", "products.sku"] == 1
+    assert (("sku",), 20) in tasks
