@@ -130,3 +130,14 @@ def test_keys_of_a_large_load_take_more_tasks(spark, monkeypatch):
     found = {(r.check, r.subject): r.violations for r in ingest.load_report(store, {}).collect()}
     assert found["duplicate_key", "products.sku"] == 1
     assert (("sku",), 20) in tasks
+
+
+def test_rules_from_many_pairs_are_those_from_few(spark, monkeypatch):
+    def rules():
+        return sorted(tuple(r) for r in baskets.product_association_rules(small_store(spark), min_orders=2).collect())
+
+    few = rules()
+    for module in (joins, baskets):
+        monkeypatch.setattr(module, "TASK_ROWS", 1)
+    assert [r[:3] for r in few] == [(1, 2, 2), (2, 1, 2)]
+    assert rules() == few
