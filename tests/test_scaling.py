@@ -1,6 +1,7 @@
 """How many tasks and how many rows the heavy steps take as the tables grow."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -141,3 +142,17 @@ def test_rules_from_many_pairs_are_those_from_few(spark, monkeypatch):
         monkeypatch.setattr(module, "TASK_ROWS", 1)
     assert [r[:3] for r in few] == [(1, 2, 2), (2, 1, 2)]
     assert rules() == few
+
+
+def test_largest_orders_of_a_large_table_take_more_tasks(spark, shuffled_joins, monkeypatch):
+    joined, real = [], sales.salted_join
+
+    def noted(many, one, on, *args, **kwargs):
+        joined.append((on, real(many, one, on, *args, **kwargs)))
+        return joined[-1][1]
+
+    monkeypatch.setattr(sales, "salted_join", noted)
+    store = small_store(spark)
+    store.sizes["shop_orders"] = 20_000_000
+    assert [r.order_total for r in sales.top_order_details(store, n=1).collect()] == [Decimal("40.01")]
+    assert re.search(r"hashpartitioning\(customer_id[^)]*, 20\)", physical_plan(dict(joined)["customer_id"]))
