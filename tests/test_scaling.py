@@ -144,6 +144,29 @@ def test_rules_from_many_pairs_are_those_from_few(spark, monkeypatch):
     assert rules() == few
 
 
+@pytest.mark.parametrize("hot", [{}, {"c1": 0.5}])
+def test_recommendations_from_a_large_table_take_more_tasks(spark, monkeypatch, hot):
+    def found(store):
+        return sorted(tuple(r) for r in models.product_recommendations(store, k=2, min_orders=1).collect())
+
+    few = found(small_store(spark))
+    frame, tasks = type(spark.range(1)), {}
+    real = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        out = real(df, *args, **kwargs)
+        tasks[tuple(out.columns)] = out.rdd.getNumPartitions()
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    store = small_store(spark)
+    store.sizes["order_items"] = 20_000_000
+    store.hot_cache["shop_orders", "customer_id"] = hot
+    assert found(store) == few
+    assert [r[:3] for r in few] == [("c1", 1, 3), ("c2", 1, 2), ("c3", 1, 1), ("c3", 2, 2)]
+    assert tasks["customer_id", "rank", "candidate", "score"] == 20
+
+
 def test_largest_orders_of_a_large_table_take_more_tasks(spark, shuffled_joins, monkeypatch):
     joined, real = [], sales.salted_join
 
