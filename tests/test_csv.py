@@ -2,6 +2,7 @@
 
 from pyspark.sql import types as T
 
+from cartwheel.sources import csv
 from cartwheel.sources.csv import accepted, conversion_failures, read_csv, read_csv_records, read_csv_text, refused_fields
 
 SCHEMA = T.StructType().add("id", T.LongType()).add("price", T.DecimalType(10, 2)).add("name", T.StringType())
@@ -47,3 +48,11 @@ def test_places_count_on_over_the_parts_of_a_split_file(spark, tmp_path):
     records = spark.read.parquet(str(tmp_path / "records"))
     assert records.select("_block").distinct().count() > 5
     assert sorted(r["record"] for r in refused_fields(records, SCHEMA).collect()) == list(range(50, 2001, 50))
+
+
+def test_headers_are_found_without_sorting_the_text(spark, tmp_path):
+    for name, lines in {"a": "id,name\n1,x\n2,y\n", "b": "name,id\nA,3\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(lines)
+    found = csv._first_lines(spark, str(tmp_path))
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.file[-5:]: r.header for r in found.collect()} == {"a.csv": "id,name", "b.csv": "name,id"}
